@@ -76,10 +76,10 @@ def weekday(col: str | Column) -> Column:
 def epoch_micros_ntz(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 def from_epoch_millis_ntz(col: str | Column) -> Column:
     """Zone-less UTC timestamp from epoch milliseconds, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestampadd("MILLISECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
