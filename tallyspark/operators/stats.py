@@ -47,17 +47,23 @@ def describe_numeric(df: DataFrame, value: str, by=None) -> DataFrame:
                       F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30, by=None) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int = 30, by=None, shared_range: bool = False) -> DataFrame:
     """Equal-width bins over each group's [min, max]; lower edge included, last bin closed.
 
     Every group gets all ``bins`` rows (empty bins count 0).  A constant group puts
     everything in bin 1 with zero-width edges.  Bin numbers agree with the printed
     edges: a value that rounding would push across an edge is moved to the bin
-    whose edges contain it.
+    whose edges contain it.  With ``shared_range`` all groups use the edges of the
+    overall [min, max] (taken as scalar subqueries).
     """
     df, keys, shown = _grouped(df, by)
     rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
-    stats = rows.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    if shared_range:
+        lo = rows.select(F.min("v")).scalar()
+        hi = rows.select(F.max("v")).scalar()
+        stats = rows.select(*keys).distinct().select(*keys, lo.alias("lo"), hi.alias("hi"))
+    else:
+        stats = rows.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
 
     def edge(k: Column) -> Column:
