@@ -24,22 +24,28 @@ def split_by_key(df: DataFrame, key: str | Column, test_size: float = 0.3, seed:
     return df.withColumn(out, F.when(unit_hash(seed, k) < F.lit(float(test_size)), F.lit("test")).otherwise(F.lit("train")))
 
 
+def _column_stats(df: DataFrame, columns: list[str], aggs: dict) -> Column:
+    """One scalar subquery holding every requested statistic of every column."""
+    fields = [fn(F.col(c)).alias(f"{name}_{c}") for c in columns for name, fn in aggs.items()]
+    return df.select(F.struct(*fields)).scalar()
+
+
 def standard_scale(df: DataFrame, columns: list[str], prefix: str = "z_") -> DataFrame:
     """``(x - mean) / population std`` per column, 0 where the deviation is 0."""
+    stats = _column_stats(df, columns, {"mean": F.avg, "sd": F.stddev_pop})
     out = df
     for c in columns:
-        mean = df.select(F.avg(c)).scalar()
-        sd = df.select(F.stddev_pop(c)).scalar()
+        mean, sd = stats[f"mean_{c}"], stats[f"sd_{c}"]
         out = out.withColumn(prefix + c, F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - mean) / sd))
     return out
 
 
 def minmax_scale(df: DataFrame, columns: list[str], prefix: str = "m_") -> DataFrame:
     """``(x - min) / (max - min)`` per column, 0 where the range is 0."""
+    stats = _column_stats(df, columns, {"lo": F.min, "hi": F.max})
     out = df
     for c in columns:
-        lo = df.select(F.min(c)).scalar()
-        hi = df.select(F.max(c)).scalar()
+        lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
         out = out.withColumn(prefix + c, F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo)))
     return out
 
