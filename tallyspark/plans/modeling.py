@@ -141,13 +141,15 @@ def embedding_split(spark: SparkSession, root: str, test_size: float = 0.3, seed
 
 
 def _train_test(spark, root):
+    """Training rows need a vector and a label; every test row is kept (its prediction may be null)."""
     data = embedding_split(spark, root).checkpoint()
-    return data.filter(F.col("split") == "train").drop("split"), data.filter(F.col("split") == "test").drop("split")
+    train = data.filter((F.col("split") == "train") & F.col("vec").isNotNull() & F.col("label").isNotNull())
+    return train.drop("split"), data.filter(F.col("split") == "test").drop("split")
 
 
 def knn_predictions(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     train, test = _train_test(spark, root)
-    ranked = neighbors.nearest_neighbours(train, test, k)
+    ranked = neighbors.nearest_neighbours(train, test.filter(F.col("vec").isNotNull()), k)
     pred = neighbors.vote(ranked, k)
     return test.select("vec_id", F.col("label").alias("actual")).join(pred, "vec_id", "left").select(
         "vec_id", "actual", F.col("predicted").cast("int"))
@@ -161,6 +163,7 @@ def embedding_knn(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
 def knn_error_curve(spark: SparkSession, root: str, max_k: int = 39) -> DataFrame:
     """Test error rate of nearest-neighbour classification for k = 1..39, from one ranked search."""
     train, test = _train_test(spark, root)
+    test = test.filter(F.col("vec").isNotNull() & F.col("label").isNotNull())
     ranked = neighbors.nearest_neighbours(train, test, max_k).checkpoint()
     preds = neighbors.vote_curve(ranked, list(range(1, max_k + 1)))
     joined = preds.join(test.select("vec_id", F.col("label").alias("actual")), "vec_id")
@@ -179,12 +182,15 @@ def knn_classification_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector("vec")).withColumn("y", F.col("label").cast("double"))
+    features_col = F.when(F.col("vec").isNotNull(), array_to_vector(F.coalesce("vec", F.array().cast("array<double>"))))
+    return df.withColumn("features", features_col).withColumn("y", F.col("label").cast("double"))
 
 
 def _predictions(model, test: DataFrame, name: str | None = None) -> DataFrame:
-    out = model.transform(test).select("vec_id", F.col("label").alias("actual"),
-                                       F.col("prediction").cast("int").alias("predicted"))
+    """One row per test vector; rows without a vector get a null prediction."""
+    scored = model.transform(test.filter(F.col("features").isNotNull())).select(
+        "vec_id", F.col("prediction").cast("int").alias("predicted"))
+    out = test.select("vec_id", F.col("label").alias("actual")).join(scored, "vec_id", "left")
     return out if name is None else out.select(F.lit(name).alias("model"), "*")
 
 
@@ -240,16 +246,18 @@ def embedding_svm(spark: SparkSession, root: str, c: float = 1.0, components: in
     dims = train.select(F.size("vec")).first()[0]
     tr = random_fourier_features(train, gamma, dims, components).withColumn("features", array_to_vector("rff")).withColumn(
         "y", F.col("label").cast("double"))
-    te = random_fourier_features(test, gamma, dims, components).withColumn("features", array_to_vector("rff"))
+    te = random_fourier_features(test.filter(F.col("vec").isNotNull()), gamma, dims, components).withColumn(
+        "features", array_to_vector("rff"))
     model = _svm(c, tr.count()).fit(tr)
-    return _predictions(model, te)
+    scored = model.transform(te).select("vec_id", F.col("prediction").cast("int").alias("predicted"))
+    return test.select("vec_id", F.col("label").alias("actual")).join(scored, "vec_id", "left")
 
 
 GRID_C = (0.1, 1.0, 10.0, 100.0, 1000.0)
 GRID_GAMMA = (1.0, 0.1, 0.01, 0.001, 0.0001)
 
 
-def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, components: int = 64, score_iter: int = 20,
+def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, components: int = 64, score_iter: int = 10,
                     parallelism: int = 8, store: str | None = None) -> DataFrame:
     """Cross-validated accuracy of the RFF SVM over a C x gamma grid; the best setting is refit and kept.
 
@@ -312,8 +320,9 @@ def embedding_kmeans(spark: SparkSession, root: str, k: int = 10, seed: int = 10
     centre is the mean of its members.  An empty cluster is re-seeded with the
     vector farthest from its centre.
     """
-    emb = read_table(spark, root, "embeddings").select(
-        "vec_id", "label", F.col("embedding").cast("array<double>").alias("vec")).checkpoint()
+    rows = read_table(spark, root, "embeddings").select(
+        "vec_id", "label", F.col("embedding").cast("array<double>").alias("vec"))
+    emb = rows.filter(F.col("vec").isNotNull()).checkpoint()
     dims = emb.select(F.size("vec")).first()[0]
     start = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(emb.withColumn("features", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=float) for c in start.clusterCenters()])
@@ -335,7 +344,8 @@ def embedding_kmeans(spark: SparkSession, root: str, k: int = 10, seed: int = 10
         assigned = again
         if changed == 0 and not empty.any():
             break
-    return assigned.select("vec_id", "cluster", "label")
+    return rows.select("vec_id", "label").join(assigned.select("vec_id", "cluster"), "vec_id", "left").select(
+        "vec_id", "cluster", "label")
 
 
 def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
@@ -343,7 +353,8 @@ def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
 
     Each component's sign makes its largest-magnitude loading positive.
     """
-    emb = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vec"))
+    rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vec"))
+    emb = rows.filter(F.col("vec").isNotNull())
     dims = emb.select(F.size("vec")).first()[0]
     stats = emb.select(F.posexplode("vec").alias("d", "v")).groupBy("d").agg(
         F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
@@ -360,7 +371,8 @@ def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     pc = model.pc.toArray()
     signs = [1.0 if pc[np.argmax(np.abs(pc[:, j])), j] >= 0 else -1.0 for j in range(k)]
     proj = vector_to_array(F.col("pcs"))
-    return model.transform(z).select("vec_id", *[(proj[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(k)])
+    pcs = model.transform(z).select("vec_id", *[(proj[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(k)])
+    return rows.select("vec_id").join(pcs, "vec_id", "left")
 
 
 def embedding_softmax(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,8 @@ def ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matrix(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.rating_matrix(ratings(spark, root), "login_id", "sku_no", "rating")
+    """Mean rating per (user, product), checkpointed: every prediction method reads it several times."""
+    return recommend.rating_matrix(ratings(spark, root), "login_id", "sku_no", "rating").checkpoint()
 
 
 def sku_rating_stats(spark: SparkSession, root: str) -> DataFrame:

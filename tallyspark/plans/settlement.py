@@ -387,17 +387,18 @@ def report_with_total(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
     return daily.withColumn("is_total", F.lit(False)).unionByName(total)
 
 
-def device_merchant(content: str = "content"):
-    """Merchant named by the order's JSON content; 'other' when it cannot be read.
+def device_merchant(doc: str = "_doc"):
+    """Merchant named by the order's parsed JSON content; 'other' when it cannot be read.
 
-    The content must be a well-formed JSON object whose ``deviceMerchant`` is a
-    string; null, empty, truncated or non-object content, an absent or null field
-    and a non-string value all give 'other'.
+    ``doc`` is a variant column made with ``try_parse_json(content)``.  The content
+    must be a well-formed JSON object whose ``deviceMerchant`` is a string; null,
+    empty, truncated or non-object content, an absent or null field and a
+    non-string value all give 'other'.
     """
-    doc = F.try_parse_json(F.col(content))
-    field = F.try_variant_get(doc, "$.deviceMerchant", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(doc, "$.deviceMerchant", "variant")) == "STRING"
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    parsed = F.col(doc)
+    field = F.try_variant_get(parsed, "$.deviceMerchant", "string")
+    is_string = F.schema_of_variant(F.try_variant_get(parsed, "$.deviceMerchant", "variant")) == "STRING"
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     return F.when(is_object & is_string & field.isNotNull(), field).otherwise(F.lit("other"))
 
 
@@ -408,7 +409,9 @@ def merchant_orders_by_day(orders: DataFrame, start=SPAN_START, end=SPAN_END, ex
         & _excluded("flow_number", excluded)
         & in_days("created_date", start, end)
     )
-    return rows.groupBy(F.to_date("created_date").alias("day"), device_merchant().alias("merchant")).agg(
+    # Parse each content once; the merchant expression reads the parsed value several times.
+    parsed = rows.select("created_date", "point", F.try_parse_json("content").alias("_doc"))
+    return parsed.groupBy(F.to_date("created_date").alias("day"), device_merchant().alias("merchant")).agg(
         F.count(F.lit(1)).alias("order_count"),
         cents_to_yuan(F.sum(F.abs(F.col("point")))).alias("amount"),
     )

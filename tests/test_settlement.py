@@ -104,10 +104,22 @@ def test_merchant_attribution_reads_only_string_merchants(spark):
         ],
         "id int, content string",
     )
-    got = dict(orders.select("id", S.device_merchant().alias("m")).rdd.map(tuple).collect())
+    parsed = orders.select("id", F.try_parse_json("content").alias("_doc"))
+    got = dict(parsed.select("id", S.device_merchant().alias("m")).rdd.map(tuple).collect())
     assert got == {1: "Shop 1", 2: "other", 3: "other", 4: "other", 5: "other", 6: "other", 7: "other", 8: "other"}
 
 
 def test_point_spend_scan_pushes_date_and_label_filters(spark, root):
     plan = S.daily_point_spend(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "create_date" in plan and "long_describe" in plan
+
+
+def test_restart_after_partial_store_fills_only_missing_days(spark, root, tmp_path):
+    from tallyspark.sources.sinks import append_once
+    store = str(tmp_path / "partial")
+    rows = S.settlement_rows(spark, root, "2024-09-01", "2024-09-30")
+    # a failed earlier run left ten of the days stored
+    append_once(rows.filter("day(date) <= 10"), store, ["date"])
+    S.settle(spark, root, "2024-09-01", "2024-09-30", store=store)
+    stored = spark.read.parquet(store)
+    assert stored.count() == 30 and stored.select("date").distinct().count() == 30

@@ -65,3 +65,12 @@ def test_snapshot_stream_over_files_equals_batch(spark, root, tmp_path):
     got = J.stream_snapshots(spark, src, str(tmp_path / "store"))
     rolled = M.request_rollup(M.actuator_metrics(spark.read.parquet(os.path.join(root, "captured_payloads.parquet"))))
     assert got.count() == rolled.selectExpr("service", "host", "date_trunc('hour', captured_at)").distinct().count()
+
+
+def test_snapshot_stream_restart_repeats_no_window(spark, root, tmp_path):
+    src = _split_files(root, "captured_payloads", "captured_at", str(tmp_path / "in"), parts=3)
+    store = str(tmp_path / "store")
+    first = sorted(map(tuple, J.stream_snapshots(spark, src, store).collect()))
+    second = J.stream_snapshots(spark, src, store)
+    assert sorted(map(tuple, second.collect())) == first
+    assert second.count() == second.select("service", "host", "window_start").distinct().count()
