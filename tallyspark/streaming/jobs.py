@@ -4,9 +4,10 @@ Each job reads its table folder as a file stream with a declared schema, so new
 files dropped next to the table (matching ``<name>*.parquet``) are picked up by
 later runs.  Micro-batch results are written by ``foreachBatch`` into a folder
 per batch id: a batch replayed after a failure overwrites its own folder, so the
-sink is exactly-once together with the checkpoint.  The current table is the
-latest row per key across batch folders, so the final state equals the batch job
-over the whole input.
+sink is exactly-once together with the checkpoint.  The token job keeps a state
+table versioned per batch (each version merges the previous one); the snapshot
+job reads the latest row per key across its batch folders.  Either way the final
+state equals the batch job over the whole input.
 
 ``trigger(availableNow=True)`` processes what is there and stops; the same code
 runs continuously with a processing-time trigger.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans.events import parse_archive
 from tallyspark.plans.metrics import actuator_metrics, request_rollup
 from tallyspark.session import work_dir
-from tallyspark.sources.sinks import path_exists
+from tallyspark.sources.sinks import is_committed, list_children, path_exists
 from tallyspark.sources.tables import SCHEMAS, table_glob
 
 
@@ -46,36 +47,55 @@ def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- device tokens
 
-TOKEN_UPDATE_SCHEMA = "login_id string, device_token string, archive_day date, file_name string, line_no int"
+TOKEN_STATE_SCHEMA = "login_id string, device_token string, archive_day date, file_name string, line_no int"
+
+
+def _state_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Newest committed ``batch_id=N`` folder (with N below ``before`` when given)."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch_id="))
+    for batch_id in reversed(ids):
+        if before is not None and batch_id >= before:
+            continue
+        path = f"{folder}/batch_id={batch_id}"
+        if is_committed(spark, path):
+            return path
+    return None
 
 
 def token_table(spark: SparkSession, store: str) -> DataFrame:
-    """Current token table from the stored updates: last token per user, empty tokens deleted."""
-    updates = _batches(spark, f"{store}/updates", TOKEN_UPDATE_SCHEMA)
-    if updates is None:
+    """Current token table: the newest state version without the deletion markers."""
+    path = _state_version(spark, f"{store}/state")
+    if path is None:
         return spark.createDataFrame([], "login_id string, device_token string")
-    last = updates.groupBy("login_id").agg(
-        F.max_by("device_token", F.struct("archive_day", "file_name", "line_no")).alias("device_token"))
-    return last.filter(F.col("device_token") != "")
+    state = spark.read.schema(TOKEN_STATE_SCHEMA).parquet(path)
+    return state.filter(F.col("device_token") != "").select("login_id", "device_token")
 
 
 def stream_tokens(spark: SparkSession, source: str, store: str, files_per_batch: int | None = 1,
                   continuous: bool = False) -> DataFrame:
     """Keep the push-token table current as archive files arrive under ``source``.
 
-    Every micro-batch parses its lines, quarantines unreadable ones and records
-    the last token line per user in the batch (an empty token is kept as a
-    deletion marker so later reads drop the user).
+    Every micro-batch parses its lines, quarantines unreadable ones and upserts
+    the last token line per user into the state table: the newer line (in
+    archive order) wins, and an empty token stays as a deletion marker so an
+    older line arriving later cannot bring the user back.  Each batch writes a
+    new state version ``state/batch_id=N`` from version N-1, so a replayed batch
+    rewrites the same version and the table a reader sees is always complete.
     """
+    order = F.struct("archive_day", "file_name", "line_no")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_archive(batch).persist()
         parsed.filter("rejected").select("archive_day", "file_name", "line_no", "line").write.mode("overwrite").parquet(
             f"{store}/quarantine/batch_id={batch_id}")
         rows = parsed.filter(~F.col("rejected") & F.col("login_id").isNotNull() & F.col("device_token").isNotNull())
-        last = rows.groupBy("login_id").agg(F.max_by(
-            F.struct("device_token", "archive_day", "file_name", "line_no"),
-            F.struct("archive_day", "file_name", "line_no")).alias("t")).select("login_id", "t.*")
-        last.write.mode("overwrite").parquet(f"{store}/updates/batch_id={batch_id}")
+        changes = rows.select("login_id", "device_token", "archive_day", "file_name", "line_no")
+        previous = _state_version(spark, f"{store}/state", before=batch_id)
+        if previous is not None:
+            changes = changes.unionByName(spark.read.schema(TOKEN_STATE_SCHEMA).parquet(previous))
+        state = changes.groupBy("login_id").agg(F.max_by(F.struct("device_token", "archive_day", "file_name", "line_no"),
+                                                         order).alias("t")).select("login_id", "t.*")
+        state.write.mode("overwrite").parquet(f"{store}/state/batch_id={batch_id}")
         parsed.unpersist()
 
     stream = _file_stream(spark, source, "event_archive", files_per_batch)

@@ -43,7 +43,7 @@ def test_token_stream_over_files_equals_batch_and_survives_restart(spark, root,
     assert_same_rows(spark.createDataFrame(first), [tuple(r) for r in batch])
     again = J.stream_tokens(spark, src, store).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
-    assert len(os.listdir(os.path.join(store, "updates"))) >= 3
+    assert len([n for n in os.listdir(os.path.join(store, "state")) if n.startswith("batch_id=")]) >= 3
 
 
 def test_pair_stream_emits_each_pair_once_across_restarts(spark, root, tmp_path):
