@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import from_epoch_millis_ntz, weekday
 from tallyspark.session import work_dir
-from tallyspark.sources.sinks import append_once, path_exists, write_outbox
+from tallyspark.sources.sinks import append_once, latest_run, path_exists, run_folder, write_outbox
 from tallyspark.sources.tables import SCHEMAS, read_table
 
 EVENT_SCHEMA = (
@@ -53,8 +53,9 @@ def parse_archive(lines: DataFrame) -> DataFrame:
 def ingest_archive(lines: DataFrame, store: str) -> DataFrame:
     """Write parsed events and rejected lines in one pass, partitioned by outcome and archive day.
 
-    ``store/outcome=parsed`` holds typed events and ``store/outcome=rejected`` the
-    unreadable lines with file name and line number.  Returns the parsed events read
+    Each ingest is a new run folder under ``store``; in it ``outcome=parsed``
+    holds typed events and ``outcome=rejected`` the unreadable lines with file
+    name and line number.  Returns the parsed events read
     back, so later steps start from the stored table instead of re-parsing.
     """
     parsed = parse_archive(lines)
@@ -63,27 +64,31 @@ def ingest_archive(lines: DataFrame, store: str) -> DataFrame:
         F.when(F.col("rejected"), F.col("line")).alias("line"),
         F.when(F.col("rejected"), F.lit("rejected")).otherwise(F.lit("parsed")).alias("outcome"),
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "archive_day").parquet(store))
+    run = run_folder(store)
+    out.write.partitionBy("outcome", "archive_day").parquet(run)
     spark = lines.sparkSession
     schema = (
         "file_name string, line_no int, login_id string, device_token string, event string, app_version string, "
         "event_time timestamp_ntz, line string, outcome string, archive_day date"
     )
-    events = spark.read.schema(schema).option("basePath", store).parquet(f"{store}/outcome=parsed")
+    parsed_path = f"{run}/outcome=parsed"
+    if not path_exists(spark, parsed_path):
+        return spark.createDataFrame([], schema).select(*PARSED_COLUMNS)
+    events = spark.read.schema(schema).option("basePath", run).parquet(parsed_path)
     return events.select(*PARSED_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
-    """Rejected lines stored by :func:`ingest_archive`."""
+    """Rejected lines of the newest ingest run stored by :func:`ingest_archive`."""
     schema = (
         "file_name string, line_no int, login_id string, device_token string, event string, app_version string, "
         "event_time timestamp_ntz, line string, outcome string, archive_day date"
     )
-    path = f"{store}/outcome=rejected"
-    if not path_exists(spark, path):
+    run = latest_run(spark, store)
+    path = f"{run}/outcome=rejected" if run else None
+    if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], SCHEMAS["event_archive"])
-    return spark.read.schema(schema).option("basePath", store).parquet(path).select(*REJECT_COLUMNS)
+    return spark.read.schema(schema).option("basePath", run).parquet(path).select(*REJECT_COLUMNS)
 
 
 def event_archive_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

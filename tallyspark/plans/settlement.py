@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import SPAN_END, SPAN_START, date_between, date_spine, day_range, in_days, ntz
 from tallyspark.functions.money import YUAN, cents_to_yuan, net_spend_yuan, yuan_sum
 from tallyspark.session import work_dir
+from tallyspark.sources.files import write_delimited
 from tallyspark.sources.sinks import append_once, write_report_bundle
 from tallyspark.sources.tables import read_table
 
@@ -294,16 +295,18 @@ def settlement_report(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
 
 def settlement_csv_export(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT,
                           as_of=DEFAULT_AS_OF, mode: str = "overwrite", path: str | None = None) -> DataFrame:
-    """Export the settlement of a range as comma-separated text with a header line."""
+    """Export the settlement of a range as comma-separated text with a header line.
+
+    Each export is a new run folder under ``path``; ``mode`` decides whether it
+    replaces the current export or is added to it (see ``sources.files.export_paths``).
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     first, last = day_range(start, end)
     rows = settlement_rows(spark, root, first, last, excluded, as_of).checkpoint()
     target = path or work_dir(spark, "exports", f"settlement_{first}_{last}")
     # One row per day: a single ordered file is what finance opens.
-    (rows.orderBy("date").coalesce(1).write.mode(mode)
-         .option("header", True).option("dateFormat", "yyyy-MM-dd")
-         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(target))
+    write_delimited(rows.orderBy("date").coalesce(1), target, ",", mode)
     return rows
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspark.sources.sinks import committed, path_exists, run_folder
+
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",", header: bool = True,
                    quoted: bool = True, multiline: bool = False) -> DataFrame:
@@ -28,13 +30,36 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite", header: bool = True) -> None:
-    """Write delimited text with a header line, dates as yyyy-MM-dd; overwrite or append."""
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite", header: bool = True) -> str:
+    """Write delimited text with a header line (dates as yyyy-MM-dd) as a new run folder under ``path``.
+
+    Nothing already under ``path`` is touched.  With ``mode='overwrite'`` the new
+    run alone becomes the current export; with ``'append'`` it is added to the
+    runs since the last overwrite.  :func:`export_paths` lists the current runs.
+    Returns the run folder.
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    (df.write.mode(mode).option("sep", sep).option("header", header).option("dateFormat", "yyyy-MM-dd")
+    run = run_folder(path)
+    (df.write.option("sep", sep).option("header", header).option("dateFormat", "yyyy-MM-dd")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(run))
+    if mode == "overwrite":
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{run}/_OVERWRITE")
+        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+    return run
+
+
+def export_paths(spark: SparkSession, path: str) -> list[str]:
+    """Committed runs that make up the current export: the last overwrite run and the appends after it."""
+    runs = committed(spark, path)
+    start = 0
+    for i, run in enumerate(runs):
+        if path_exists(spark, f"{run}/_OVERWRITE"):
+            start = i
+    return runs[start:]
 
 
 def read_lines(spark: SparkSession, path: str, keep_file: bool = False) -> DataFrame:

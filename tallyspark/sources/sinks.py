@@ -1,4 +1,11 @@
-"""Sinks: append-once tables, versioned tables, report bundles, outboxes and text files."""
+"""Sinks: append-once tables, versioned tables, report bundles, outboxes and text files.
+
+No sink deletes or overwrites anything.  Each write goes to a new folder named
+``run=<milliseconds>-<random>`` (or ``v...`` for table versions) under the
+target; a folder counts once Spark has committed it (its ``_SUCCESS`` marker),
+and the newest committed one is the current output.  A failed or repeated run
+therefore never damages what earlier runs wrote.
+"""
 
 from __future__ import annotations
 
@@ -35,6 +42,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def run_folder(base: str, prefix: str = "run=") -> str:
+    """A new, unique output folder under ``base`` whose names sort by creation time."""
+    return f"{base.rstrip('/')}/{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed(spark: SparkSession, base: str, prefix: str = "run=") -> list[str]:
+    """Committed folders under ``base`` with the given name prefix, oldest first."""
+    names = [n for n in list_children(spark, base) if n.startswith(prefix)]
+    return [p for p in (f"{base.rstrip('/')}/{n}" for n in names) if is_committed(spark, p)]
+
+
+def latest_run(spark: SparkSession, base: str, prefix: str = "run=") -> str | None:
+    """The newest committed folder under ``base``."""
+    runs = committed(spark, base, prefix)
+    return runs[-1] if runs else None
+
+
 def append_once(df: DataFrame, target: str, keys: list[str]) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored in ``target`` yet.
 
@@ -51,7 +75,7 @@ def append_once(df: DataFrame, target: str, keys: list[str]) -> DataFrame:
     else:
         fresh = df
     # Stage the new rows first so that the appended set is fixed before the target changes.
-    fresh.write.mode("overwrite").parquet(batch)
+    fresh.write.parquet(batch)
     staged = df.sparkSession.read.schema(df.schema).parquet(batch)
     staged.write.mode("append").parquet(target)
     return staged
@@ -62,46 +86,47 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
 
     Earlier versions stay untouched, so a job never overwrites a table it is reading.
     """
-    version = f"{folder.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(version)
+    version = run_folder(folder, "v")
+    df.write.parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest committed version folder written by :func:`write_version`."""
-    names = [n for n in list_children(spark, folder) if n.startswith("v")]
-    for name in reversed(names):
-        path = f"{folder.rstrip('/')}/{name}"
-        if is_committed(spark, path):
-            return path
-    return None
+    return latest_run(spark, folder, "v")
 
 
 def write_outbox(df: DataFrame, target: str) -> DataFrame:
-    """Write delivery rows to an outbox table (replacing it) and return them read back."""
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    """Write delivery rows as a new run of the outbox ``target`` and return them read back."""
+    run = run_folder(target)
+    df.write.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
 def write_report_bundle(reports: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write named report tables, one folder each, replacing an earlier bundle.
+    """Write named report tables, one folder each, as a new run that becomes the current bundle.
 
     Returns one row per report with the number of rows written, counted from the
     written files (so the count is of what is stored, not of a recomputation).
     """
     spark = next(iter(reports.values())).sparkSession
+    run = run_folder(folder)
     counts = None
     for name, df in reports.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{run}/{name}"
+        df.write.parquet(path)
         part = spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.col("row_count").cast("bigint")
         )
         counts = part if counts is None else counts.unionByName(part)
+    # The bundle is complete once every table is written; the marker makes it the current bundle.
+    fs, hpath = _jvm_fs(spark, f"{run}/_SUCCESS")
+    fs.create(hpath).close()
     return counts
 
 
 def write_lines(lines: DataFrame, target: str, column: str = "line") -> DataFrame:
-    """Write one text line per row to plain text files and return the lines read back."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(target)
-    return lines.sparkSession.read.text(target).select(F.col("value").alias(column))
+    """Write one text line per row as a new run of plain text files and return the lines read back."""
+    run = run_folder(target)
+    lines.select(F.col(column).alias("value")).write.text(run)
+    return lines.sparkSession.read.text(run).select(F.col("value").alias(column))

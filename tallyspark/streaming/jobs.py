@@ -3,8 +3,9 @@
 Each job reads its table folder as a file stream with a declared schema, so new
 files dropped next to the table (matching ``<name>*.parquet``) are picked up by
 later runs.  Micro-batch results are written by ``foreachBatch`` into a folder
-per batch id: a batch replayed after a failure overwrites its own folder, so the
-sink is exactly-once together with the checkpoint.  The token job keeps a state
+per batch id, one attempt folder per try: a batch replayed after a failure writes
+a new attempt and readers take the newest committed attempt of each batch, so
+the sink is exactly-once together with the checkpoint and nothing is deleted.  The token job keeps a state
 table versioned per batch (each version merges the previous one); the snapshot
 job reads the latest row per key across its batch folders.  Either way the final
 state equals the batch job over the whole input.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans.events import parse_archive
 from tallyspark.plans.metrics import actuator_metrics, request_rollup
 from tallyspark.session import work_dir
-from tallyspark.sources.sinks import is_committed, list_children, path_exists
+from tallyspark.sources.sinks import latest_run, list_children, path_exists, run_folder
 from tallyspark.sources.tables import SCHEMAS, table_glob
 
 
@@ -39,10 +40,34 @@ def _run(query, checkpoint: str, continuous: bool) -> None:
         handle.awaitTermination()
 
 
+def _attempt(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at a batch (a replayed batch writes a second attempt)."""
+    return run_folder(f"{folder}/batch_id={batch_id}", "attempt=")
+
+
+def _batch_attempts(spark: SparkSession, folder: str, before: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, newest committed attempt) per batch, in batch order."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch_id="))
+    out = []
+    for batch_id in ids:
+        if before is not None and batch_id >= before:
+            continue
+        attempt = latest_run(spark, f"{folder}/batch_id={batch_id}", "attempt=")
+        if attempt is not None:
+            out.append((batch_id, attempt))
+    return out
+
+
 def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    if not path_exists(spark, folder):
+    attempts = _batch_attempts(spark, folder)
+    if not attempts:
         return None
-    return spark.read.schema(f"{schema}, batch_id bigint").option("basePath", folder).parquet(folder)
+    frames = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(b).cast("bigint"))
+              for b, path in attempts]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 # ---------------------------------------------------------------- device tokens
@@ -51,15 +76,9 @@ TOKEN_STATE_SCHEMA = "login_id string, device_token string, archive_day date, fi
 
 
 def _state_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Newest committed ``batch_id=N`` folder (with N below ``before`` when given)."""
-    ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch_id="))
-    for batch_id in reversed(ids):
-        if before is not None and batch_id >= before:
-            continue
-        path = f"{folder}/batch_id={batch_id}"
-        if is_committed(spark, path):
-            return path
-    return None
+    """Newest committed state version (of a batch below ``before`` when given)."""
+    attempts = _batch_attempts(spark, folder, before)
+    return attempts[-1][1] if attempts else None
 
 
 def token_table(spark: SparkSession, store: str) -> DataFrame:
@@ -79,15 +98,16 @@ def stream_tokens(spark: SparkSession, source: str, store: str, files_per_batch:
     the last token line per user into the state table: the newer line (in
     archive order) wins, and an empty token stays as a deletion marker so an
     older line arriving later cannot bring the user back.  Each batch writes a
-    new state version ``state/batch_id=N`` from version N-1, so a replayed batch
-    rewrites the same version and the table a reader sees is always complete.
+    new state version ``state/batch_id=N`` from version N-1; a replayed batch
+    writes another attempt of the same version, and the table a reader sees is
+    always a complete, committed version.
     """
     order = F.struct("archive_day", "file_name", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_archive(batch).persist()
-        parsed.filter("rejected").select("archive_day", "file_name", "line_no", "line").write.mode("overwrite").parquet(
-            f"{store}/quarantine/batch_id={batch_id}")
+        parsed.filter("rejected").select("archive_day", "file_name", "line_no", "line").write.parquet(
+            _attempt(f"{store}/quarantine", batch_id))
         rows = parsed.filter(~F.col("rejected") & F.col("login_id").isNotNull() & F.col("device_token").isNotNull())
         changes = rows.select("login_id", "device_token", "archive_day", "file_name", "line_no")
         previous = _state_version(spark, f"{store}/state", before=batch_id)
@@ -95,7 +115,7 @@ def stream_tokens(spark: SparkSession, source: str, store: str, files_per_batch:
             changes = changes.unionByName(spark.read.schema(TOKEN_STATE_SCHEMA).parquet(previous))
         state = changes.groupBy("login_id").agg(F.max_by(F.struct("device_token", "archive_day", "file_name", "line_no"),
                                                          order).alias("t")).select("login_id", "t.*")
-        state.write.mode("overwrite").parquet(f"{store}/state/batch_id={batch_id}")
+        state.write.parquet(_attempt(f"{store}/state", batch_id))
         parsed.unpersist()
 
     stream = _file_stream(spark, source, "event_archive", files_per_batch)
@@ -148,7 +168,7 @@ def stream_snapshots(spark: SparkSession, source: str, store: str, window: str =
                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "s.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/updates/batch_id={batch_id}")
+        batch.write.parquet(_attempt(f"{store}/updates", batch_id))
 
     _run(out.writeStream.outputMode("update").foreachBatch(handle), f"{store}/checkpoint", continuous)
     return snapshot_table(spark, store)

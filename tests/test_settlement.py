@@ -80,14 +80,18 @@ def test_settlement_report_bundle_and_csv(spark, root, duck, tmp_path):
     assert counts["reconciliation"] == 122
     counts2 = {r.report: r.row_count for r in S.settlement_report(spark, root, folder=folder).collect()}
     assert counts2 == counts
+    from tallyspark.sources.files import export_paths
     path = str(tmp_path / "csv")
     S.settlement_csv_export(spark, root, path=path)
     S.settlement_csv_export(spark, root, path=path, mode="append")
-    text = spark.read.text(path).collect()
+    assert len(export_paths(spark, path)) == 2
+    text = spark.read.text(export_paths(spark, path)).collect()
     header = [r.value for r in text if r.value.startswith("date,")]
     assert len(header) == 2 and header[0] == ",".join(S.SETTLEMENT_COLUMNS)
     body = [r.value for r in text if not r.value.startswith("date,")]
     assert len(body) == 244 and body[0][:4] == "2024" and body[0].count(",") == 7
+    S.settlement_csv_export(spark, root, path=path)
+    assert len(export_paths(spark, path)) == 1
 
 
 def test_merchant_attribution_reads_only_string_merchants(spark):
