@@ -106,10 +106,15 @@ def last_tokens(events: DataFrame) -> DataFrame:
 
 
 def latest_device_token(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Current push token per user from the archive, written as a token table for delivery."""
+    """Current push token per user from the archive, written as a token table for delivery.
+
+    Lines are parsed once (checkpointed); unreadable lines go to ``store/rejected``
+    with their file name and line number, and the token table to ``store/tokens``.
+    """
     base = store or work_dir(spark, "device_tokens")
-    events = ingest_archive(read_table(spark, root, "event_archive"), f"{base}/archive")
-    return write_outbox(last_tokens(events), f"{base}/tokens")
+    parsed = parse_archive(read_table(spark, root, "event_archive")).checkpoint()
+    parsed.filter(F.col("rejected")).select(*REJECT_COLUMNS).write.parquet(run_folder(f"{base}/rejected"))
+    return write_outbox(last_tokens(parsed.filter(~F.col("rejected"))), f"{base}/tokens")
 
 
 def event_time_profile(spark: SparkSession, root: str, grain: str = "weekday") -> DataFrame:
