@@ -130,9 +130,15 @@ def test_load_test_rows_need_thirteen_elements(spark, root):
 
 
 def test_line_protocol_escapes_tag_values(spark):
-    df = spark.createDataFrame([("m", {"b": "x y", "a": "1,2"}, "COUNT", 3.0, dt.datetime(1970, 1, 1, 0, 0, 1))],
+    df = spark.createDataFrame([("m", {"b": "x y", "a": "1,2"}, "COUNT", 3.0, dt.datetime(1970, 1, 1, 0, 0, 1)),
+                                ("m", {}, "VALUE", 193553387.0, dt.datetime(1970, 1, 1)),
+                                ("m", {}, "VALUE", 0.1, dt.datetime(1970, 1, 1))],
                                "measurement string, tags map<string,string>, statistic string, value double, captured_at timestamp_ntz")
-    assert M.line_protocol(df).first().line == "m,a=1\\,2,b=x\\ y COUNT=3.0 1000000000"
+    lines = [r.line for r in M.line_protocol(df).collect()]
+    assert lines == ["m,a=1\\,2,b=x\\ y COUNT=3.0 1000000000", "m VALUE=193553387.0 0", "m VALUE=0.1 0"]
+    for line in lines:
+        text = line.split(" ")[-2].split("=")[1]
+        assert repr(float(text)) == text
 
 
 def test_profile_documents_omit_nulls_and_default_phone(spark, root):
