@@ -375,3 +375,24 @@ SELECT x.specific_type, CAST(i AS INTEGER) AS i, x.x,
        sum(c * exp(-((x.x - v) / h) * ((x.x - v) / h) / 2) / sqrt(2 * pi())) / (n * h) AS density
 FROM x JOIN vals USING (specific_type) GROUP BY x.specific_type, i, x.x, n, h
 """
+
+
+def merchant_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's share of the day's campus spend, with its rank that day (1 = largest, ties share).
+
+    The day total is a window over the day's merchant rows (one row per merchant
+    and day after the spend aggregate), so the window holds one day's merchants.
+    """
+    series = merchant_series(spark, root)
+    day = Window.partitionBy("day")
+    ranked = series.withColumn("day_total", F.sum("amount").over(day)).withColumn(
+        "rank", F.rank().over(day.orderBy(F.col("amount").desc())).cast("int"))
+    return ranked.select("day", "merchant", "amount",
+                         F.when(F.col("day_total") != 0, F.col("amount") / F.col("day_total")).alias("share"), "rank")
+
+
+MERCHANT_DAILY_SHARE_SQL = f"""
+SELECT day, merchant, amount, CASE WHEN sum(amount) OVER w <> 0 THEN amount / sum(amount) OVER w END AS share,
+       CAST(rank() OVER (PARTITION BY day ORDER BY amount DESC) AS INTEGER) AS rank
+FROM {_SERIES} s WINDOW w AS (PARTITION BY day)
+"""

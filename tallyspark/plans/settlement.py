@@ -587,3 +587,42 @@ SELECT specific_type, CAST(sum(change) AS BIGINT) AS change_sum, count(*) AS row
 FROM point_trace WHERE create_date > TIMESTAMP '2024-10-01 00:00:00'
 GROUP BY specific_type
 """
+
+
+# ---------------------------------------------------------------- payout retries
+
+FAILED_STATUS = "fail"
+
+
+def payout_retry_report(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Per settled day and merchant: payout attempts, failures, whether a failure was retried, final status.
+
+    Attempts are ordered by (created_date, payout_id); ``retried`` is true when a
+    failed attempt is followed by a later one.  ``paid_amount`` sums attempts whose
+    status is exactly 'success' or 'no_need'.  One aggregate per (day, merchant).
+    """
+    payouts = read_table(spark, root, "elimination_trace").filter(date_between("date", start, end))
+    order = F.struct("created_date", "payout_id")
+    failed = F.col("status") == FAILED_STATUS
+    per = payouts.groupBy("date", "merchant_name").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, order)).alias("_first_fail"),
+        F.max(order).alias("_last"),
+        F.max_by("status", order).alias("final_status"),
+        yuan_sum(F.when(F.col("status").isin(*PAID_STATUSES), F.col("amount"))).alias("paid_amount"),
+    )
+    retried = F.coalesce(F.col("_first_fail") < F.col("_last"), F.lit(False))
+    return per.select("date", "merchant_name", "attempts", "failures", retried.alias("retried"), "final_status",
+                      "paid_amount")
+
+
+PAYOUT_RETRY_REPORT_SQL = """
+SELECT date, merchant_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'fail') AS failures,
+       coalesce(min((created_date, payout_id)) FILTER (WHERE status = 'fail') < max((created_date, payout_id)), false)
+         AS retried,
+       arg_max(status, (created_date, payout_id)) AS final_status,
+       CAST(coalesce(sum(amount) FILTER (WHERE status IN ('success', 'no_need')), 0) AS DECIMAL(18,2)) AS paid_amount
+FROM elimination_trace WHERE date BETWEEN DATE '2024-09-01' AND DATE '2024-12-31'
+GROUP BY date, merchant_name
+"""

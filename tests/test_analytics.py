@@ -30,6 +30,7 @@ CASES = [
     (A.stacked_points_by_type, A.STACKED_POINTS_BY_TYPE_SQL),
     (A.order_amount_histogram, A.ORDER_AMOUNT_HISTOGRAM_SQL),
     (A.order_amount_density, A.ORDER_AMOUNT_DENSITY_SQL),
+    (A.merchant_daily_share, A.MERCHANT_DAILY_SHARE_SQL),
 ]
 
 

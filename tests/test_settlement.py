@@ -22,6 +22,7 @@ CASES = [
     (S.report_with_total, S.REPORT_WITH_TOTAL_SQL),
     (S.merchant_order_attribution, S.MERCHANT_ORDER_ATTRIBUTION_SQL),
     (S.points_by_type, S.POINTS_BY_TYPE_SQL),
+    (S.payout_retry_report, S.PAYOUT_RETRY_REPORT_SQL),
 ]
 
 
