@@ -207,7 +207,7 @@ def stacked_points_by_type(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("stacked", F.col("stacked").cast("bigint"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _AMOUNTS = "(SELECT *, CAST(abs(point) AS DOUBLE) / 100 AS amount FROM order_v1)"
 

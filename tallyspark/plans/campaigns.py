@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import SPAN_END, SPAN_START, day_range, in_days
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.sinks import write_outbox
 from tallyspark.sources.tables import read_table
 
@@ -123,7 +123,7 @@ def shipment_requests(orders: DataFrame) -> DataFrame:
 def shipment_queue(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
     """Outbox of shipment requests for campaign orders awaiting shipment."""
     requests = shipment_requests(read_table(spark, root, "trade_order"))
-    return write_outbox(requests, outbox or work_dir(spark, "outbox", "shipment_requests"))
+    return write_outbox(requests, outbox or default_store(spark, root, "outbox", "shipment_requests"))
 
 
 def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
     return phones.join(accounts, "phone_number", "left_semi")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 CAMPAIGN_REDEMPTIONS_SQL = """
 SELECT order_no, login_id, status, coalesce(sku_no, '') AS product, create_date,

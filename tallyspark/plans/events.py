@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import from_epoch_millis_ntz, weekday
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.sinks import append_once, latest_run, path_exists, run_folder, write_outbox
 from tallyspark.sources.tables import SCHEMAS, read_table
 
@@ -93,7 +93,7 @@ def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
 
 def event_archive_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Parse archived app-event lines into typed events and set aside lines that cannot be read."""
-    return ingest_archive(read_table(spark, root, "event_archive"), store or work_dir(spark, "event_archive"))
+    return ingest_archive(read_table(spark, root, "event_archive"), store or default_store(spark, root, "event_archive"))
 
 
 def last_tokens(events: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def latest_device_token(spark: SparkSession, root: str, store: str | None = None
     Lines are parsed once (checkpointed); unreadable lines go to ``store/rejected``
     with their file name and line number, and the token table to ``store/tokens``.
     """
-    base = store or work_dir(spark, "device_tokens")
+    base = store or default_store(spark, root, "device_tokens")
     parsed = parse_archive(read_table(spark, root, "event_archive")).checkpoint()
     parsed.filter(F.col("rejected")).select(*REJECT_COLUMNS).write.parquet(run_folder(f"{base}/rejected"))
     return write_outbox(last_tokens(parsed.filter(~F.col("rejected"))), f"{base}/tokens")
@@ -170,7 +170,7 @@ def pending_scan_pairs(spark: SparkSession, root: str, facilities: list[str] | N
     it.  A rerun after success returns nothing; after a failed append it neither
     loses nor doubles pairs.
     """
-    base = store or work_dir(spark, "scan_pairs")
+    base = store or default_store(spark, root, "scan_pairs")
     additions = f"{base}/ledger_additions"
     pending = pending_pairs(read_table(spark, root, "user_profile"), _ledger(spark, root, additions),
                             facilities or facility_codes())
@@ -198,7 +198,7 @@ def scan_batches(pending: DataFrame, value: int = 1) -> DataFrame:
 def scan_event_batches(spark: SparkSession, root: str, facilities: list[str] | None = None, value: int = 1,
                        store: str | None = None) -> DataFrame:
     """Event batches for users with pending pairs, written to an outbox before the ledger is updated."""
-    base = store or work_dir(spark, "scan_batches")
+    base = store or default_store(spark, root, "scan_batches")
     additions = f"{base}/ledger_additions"
     pending = pending_pairs(read_table(spark, root, "user_profile"), _ledger(spark, root, additions),
                             facilities or facility_codes()).checkpoint()
@@ -207,7 +207,7 @@ def scan_event_batches(spark: SparkSession, root: str, facilities: list[str] | N
     return batches
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _PARSED = """
 SELECT archive_day, file_name, line_no, l,

@@ -24,7 +24,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tallyspark.functions.hashing import unit_hash
 from tallyspark.operators import evaluation, features, neighbors
 from tallyspark.plans.campaigns import CAMPAIGN
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
+from tallyspark.sources.sinks import run_folder
 from tallyspark.sources.tables import read_table
 
 FEATURES = ["signins", "orders", "coupon_uses", "spend"]
@@ -258,7 +259,8 @@ GRID_GAMMA = (1.0, 0.1, 0.01, 0.001, 0.0001)
 
 
 def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, components: int = 64, score_iter: int = 10,
-                    parallelism: int = 8, store: str | None = None) -> DataFrame:
+                    parallelism: int = 8, store: str | None = None, grid_c: tuple[float, ...] = GRID_C,
+                    grid_gamma: tuple[float, ...] = GRID_GAMMA) -> DataFrame:
     """Cross-validated accuracy of the RFF SVM over a C x gamma grid; the best setting is refit and kept.
 
     Folds are a fixed hash of vec_id.  Features are projected once per gamma and
@@ -281,17 +283,17 @@ def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, components:
 
     results = []
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for gamma in GRID_GAMMA:
+        for gamma in grid_gamma:
             proj = random_fourier_features(tagged, gamma, dims, components).withColumn(
                 "features", array_to_vector("rff")).withColumn("y", F.col("label").cast("double")).checkpoint()
-            jobs = {(c, f): pool.submit(fold_score, proj, c, f) for c in GRID_C for f in range(folds)}
-            for c in GRID_C:
+            jobs = {(c, f): pool.submit(fold_score, proj, c, f) for c in grid_c for f in range(folds)}
+            for c in grid_c:
                 results.append((c, gamma, float(np.mean([jobs[(c, f)].result() for f in range(folds)]))))
     best = sorted(results, key=lambda r: (-r[2], r[0], -r[1]))[0]
     proj = random_fourier_features(tagged, best[1], dims, components).withColumn(
         "features", array_to_vector("rff")).withColumn("y", F.col("label").cast("double"))
     model = _svm(best[0], proj.count()).fit(proj)
-    model.write().overwrite().save(store or work_dir(spark, "models", "embedding_svm"))
+    model.write().save(run_folder(store or default_store(spark, root, "models", "embedding_svm")))
     rows = [(c, g, sc, (c, g) == (best[0], best[1])) for c, g, sc in results]
     return spark.createDataFrame(rows, "c double, gamma double, score double, best boolean")
 
@@ -393,7 +395,7 @@ def embedding_mlp(spark: SparkSession, root: str, seed: int = 101) -> DataFrame:
     return _predictions(model, _vectors(test))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 TRAIN_TEST_SPLIT_SQL = """
 SELECT order_no,

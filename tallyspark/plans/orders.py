@@ -75,7 +75,7 @@ def consumer_group_table(spark: SparkSession, root: str) -> DataFrame:
     return parse_columns(lines, "line", CONSUMER_LISTING, header_first="TOPIC")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 ORDER_OVERVIEW_SQL = """
 SELECT count(*) AS orders, sum(a) AS total_amount, avg(a) AS mean_amount, min(a) AS min_amount, max(a) AS max_amount,

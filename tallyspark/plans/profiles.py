@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.sinks import write_outbox, write_version
 from tallyspark.sources.tables import PROFILE_FIELDS, read_table
 
@@ -35,7 +35,7 @@ def profile_document_rows(profiles: DataFrame) -> DataFrame:
 def profile_documents(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
     """Upsert documents for a search index, written to an outbox table."""
     docs = profile_document_rows(read_table(spark, root, "user_profile"))
-    return write_outbox(docs, outbox or work_dir(spark, "outbox", "profile_documents"))
+    return write_outbox(docs, outbox or default_store(spark, root, "outbox", "profile_documents"))
 
 
 def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def merged_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_partial_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge activity profile updates into account profiles and write a new profile version."""
-    return write_version(merged_profiles(spark, root), store or work_dir(spark, "user_profile_versions"))
+    return write_version(merged_profiles(spark, root), store or default_store(spark, root, "user_profile_versions"))
 
 
 def profile_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def school_value_counts(spark: SparkSession, root: str) -> DataFrame:
         F.col("accounts").desc(), "school_name")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _LATEST_UPDATES = """
 SELECT login_id,

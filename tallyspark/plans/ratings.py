@@ -109,7 +109,7 @@ def rating_sparsity(spark: SparkSession, root: str) -> DataFrame:
                          F.round(F.lit(1.0) - pairs / (F.col("users") * F.col("items")), 3).alias("sparsity"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _RATINGS = "(SELECT login_id, sku_no, rating FROM trade_order WHERE login_id IS NOT NULL AND sku_no IS NOT NULL AND rating IS NOT NULL)"
 _MATRIX = f"(SELECT login_id, sku_no, avg(rating) AS r FROM {_RATINGS} x GROUP BY ALL)"

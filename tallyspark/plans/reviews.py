@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import evaluation, stats, text
 from tallyspark.operators.features import split_by_key
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.sinks import write_outbox
 from tallyspark.sources.tables import read_table
 
@@ -107,11 +107,11 @@ def rating_classifier(docs: DataFrame, test_size: float = 0.3, seed: int = 101,
 def review_rating_classifier(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Train on part of the reviews, predict the rest, and store the test classification report."""
     pred = rating_classifier(reviews(spark, root, rated=True)).checkpoint()
-    write_outbox(evaluation.classification_report(pred), store or work_dir(spark, "reports", "review_rating_report"))
+    write_outbox(evaluation.classification_report(pred), store or default_store(spark, root, "reports", "review_rating_report"))
     return pred
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _STOP = ", ".join(f"'{w}'" for w in text.DEFAULT_STOP_WORDS)
 

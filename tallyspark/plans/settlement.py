@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import SPAN_END, SPAN_START, date_between, date_spine, day_range, in_days, ntz
 from tallyspark.functions.money import YUAN, cents_to_yuan, net_spend_yuan, yuan_sum
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.files import write_delimited
 from tallyspark.sources.sinks import append_once, write_report_bundle
 from tallyspark.sources.tables import read_table
@@ -207,7 +207,7 @@ def settle(spark: SparkSession, root: str, start: str, end: str | None = None, e
     date, so reruns and restarts after a failed run add nothing twice.
     """
     rows = settlement_rows(spark, root, start, end, excluded, as_of).checkpoint()
-    append_once(rows, store or work_dir(spark, "use_asset_trace"), ["date"])
+    append_once(rows, store or default_store(spark, root, "use_asset_trace"), ["date"])
     return rows
 
 
@@ -241,7 +241,7 @@ def payout_split(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END,
                  shares: dict[str, Decimal] | None = None, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Split settled days between payees and record each (day, payee) payout once."""
     rows = payout_rows(settlement_rows(spark, root, start, end, excluded, as_of), shares, as_of).checkpoint()
-    append_once(rows, store or work_dir(spark, "elimination_trace"), ["date", "merchant_name"])
+    append_once(rows, store or default_store(spark, root, "elimination_trace"), ["date", "merchant_name"])
     return rows
 
 
@@ -289,7 +289,7 @@ def settlement_report(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
         "reconciliation": reconcile(settlement_rows(spark, root, first, last, excluded, as_of), payouts, first, last),
         "merchant_payouts": payouts_by_merchant(payouts, first, last),
     }
-    target = folder or work_dir(spark, "reports", f"settlement_{first}_{last}")
+    target = folder or default_store(spark, root, "reports", f"settlement_{first}_{last}")
     return write_report_bundle(reports, target)
 
 
@@ -304,7 +304,7 @@ def settlement_csv_export(spark: SparkSession, root: str, start=SPAN_START, end=
         raise ValueError("mode must be 'overwrite' or 'append'")
     first, last = day_range(start, end)
     rows = settlement_rows(spark, root, first, last, excluded, as_of).checkpoint()
-    target = path or work_dir(spark, "exports", f"settlement_{first}_{last}")
+    target = path or default_store(spark, root, "exports", f"settlement_{first}_{last}")
     # One row per day: a single ordered file is what finance opens.
     write_delimited(rows.orderBy("date").coalesce(1), target, ",", mode)
     return rows
@@ -434,7 +434,7 @@ def points_by_type(spark: SparkSession, root: str, cutoff: str = "2024-10-01 00:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 _RANGE = "create_date >= TIMESTAMP '2024-09-01' AND create_date < TIMESTAMP '2025-01-01'"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -69,6 +70,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def default_store(spark: SparkSession, root: str, *parts: str) -> str:
+    """Default location of a job's stored state for the input tables under ``root``.
+
+    Scoped to the application and to the input folder, so jobs over different
+    table folders in one application never share a ledger, a settlement table or
+    a stream checkpoint.
+    """
+    digest = hashlib.md5(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, f"input-{digest}", *parts)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of input table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans.events import parse_archive
 from tallyspark.plans.metrics import actuator_metrics, request_rollup
-from tallyspark.session import work_dir
+from tallyspark.session import default_store
 from tallyspark.sources.sinks import latest_run, list_children, path_exists, run_folder
 from tallyspark.sources.tables import SCHEMAS, table_glob
 
@@ -125,7 +125,7 @@ def stream_tokens(spark: SparkSession, source: str, store: str, files_per_batch:
 
 def stream_latest_token(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Push-token table kept current from the event archive as a stream of files."""
-    return stream_tokens(spark, table_glob(root, "event_archive"), store or work_dir(spark, "streams", "tokens"))
+    return stream_tokens(spark, table_glob(root, "event_archive"), store or default_store(spark, root, "streams", "tokens"))
 
 
 # ---------------------------------------------------------------- metric snapshots
@@ -176,7 +176,7 @@ def stream_snapshots(spark: SparkSession, source: str, store: str, window: str =
 
 def stream_metric_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Latest request snapshot per instance and hourly window from captured payloads as a stream."""
-    return stream_snapshots(spark, table_glob(root, "captured_payloads"), store or work_dir(spark, "streams", "snapshots"))
+    return stream_snapshots(spark, table_glob(root, "captured_payloads"), store or default_store(spark, root, "streams", "snapshots"))
 
 
 # ---------------------------------------------------------------- scan pairs
@@ -202,10 +202,10 @@ def stream_pairs(spark: SparkSession, source: str, store: str, files_per_batch:
 
 def stream_new_pairs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each reported (user, facility) pair of the scan ledger, emitted once as the ledger streams in."""
-    return stream_pairs(spark, table_glob(root, "scan_ledger"), store or work_dir(spark, "streams", "pairs"))
+    return stream_pairs(spark, table_glob(root, "scan_ledger"), store or default_store(spark, root, "streams", "pairs"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as DuckDB SQL
 
 STREAM_NEW_PAIRS_SQL = "SELECT DISTINCT login_id, facility_code FROM scan_ledger"
 

@@ -1,4 +1,4 @@
-"""Analytical reports against reference SQL, plus statistics edge cases on literal frames."""
+"""Analytical reports against DuckDB SQL, plus statistics edge cases on literal frames."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, root, duck, query, sql):
+def test_query_matches_duckdb_sql(spark, root, duck, query, sql):
     assert_matches_sql(query(spark, root), duck, sql)
 
 

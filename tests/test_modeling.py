@@ -1,4 +1,4 @@
-"""Feature and model jobs: reference SQL, numpy brute force and invariants of fitted models."""
+"""Feature and model jobs: DuckDB SQL, numpy brute force and invariants of fitted models."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql
 @pytest.mark.parametrize("query,sql", [(MD.train_test_split, MD.TRAIN_TEST_SPLIT_SQL),
                                        (MD.user_features, MD.USER_FEATURES_SQL)],
                          ids=["train_test_split", "user_features"])
-def test_query_matches_reference_sql(spark, root, duck, query, sql):
+def test_query_matches_duckdb_sql(spark, root, duck, query, sql):
     assert_matches_sql(query(spark, root), duck, sql)
 
 
@@ -170,3 +170,14 @@ def test_classifiers_predict_known_labels(spark, root, query):
     labels = {r.label for r in spark.read.parquet(root + "/embeddings.parquet").select("label").collect()}
     _, test = _embeddings(spark, root)
     assert len(rows) == len(test) and all(r.predicted in labels for r in rows)
+
+
+def test_grid_search_marks_one_best_and_keeps_the_refit(spark, root, tmp_path):
+    import os
+    store = str(tmp_path / "svm")
+    rows = MD.svm_grid_search(spark, root, folds=2, grid_c=(1.0, 10.0), grid_gamma=(0.1, 0.01), store=store).collect()
+    assert len(rows) == 4 and sum(r.best for r in rows) == 1
+    best = next(r for r in rows if r.best)
+    top = max(r.score for r in rows)
+    assert best.score == top and best.c == min(r.c for r in rows if r.score == top)
+    assert any(name.startswith("run=") for name in os.listdir(store))

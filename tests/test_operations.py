@@ -1,4 +1,4 @@
-"""Campaign, metric, event and profile jobs against their reference SQL and edge cases."""
+"""Campaign, metric, event and profile jobs against DuckDB SQL and edge cases."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, root, duck, query, sql, tmp_path):
+def test_query_matches_duckdb_sql(spark, root, duck, query, sql, tmp_path):
     kwargs = {"store": str(tmp_path / "store")} if "store" in query.__code__.co_varnames else {}
     assert_matches_sql(query(spark, root, **kwargs), duck, sql)
 

@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, root, duck, query, sql):
+def test_query_matches_duckdb_sql(spark, root, duck, query, sql):
     assert_matches_sql(query(spark, root), duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Review text jobs against reference SQL and brute-force model checks."""
+"""Review text jobs against DuckDB SQL and brute-force model checks."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, root, duck, query, sql):
+def test_query_matches_duckdb_sql(spark, root, duck, query, sql):
     assert_matches_sql(query(spark, root), duck, sql)
 
 

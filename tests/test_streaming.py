@@ -30,7 +30,7 @@ def _split_files(root, name, column, folder, parts=3):
     (J.stream_new_pairs, J.STREAM_NEW_PAIRS_SQL),
     (J.stream_metric_snapshots, J.STREAM_METRIC_SNAPSHOTS_SQL),
 ], ids=["tokens", "pairs", "snapshots"])
-def test_stream_matches_reference_sql(spark, root, duck, query, sql, tmp_path):
+def test_stream_matches_duckdb_sql(spark, root, duck, query, sql, tmp_path):
     assert_matches_sql(query(spark, root, store=str(tmp_path / "s")), duck, sql)
 
 
