@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.session import table_path
+from tallyspark.session import ensure_checkpoint_dir, table_path
 
 SCHEMAS: dict[str, str] = {
     # points ledger: signed cents, type 1 earn / 2 spend
@@ -87,7 +87,12 @@ PROFILE_FIELDS = [
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan input table ``name`` under ``root`` with its declared schema."""
+    """Scan input table ``name`` under ``root`` with its declared schema.
+
+    Also makes sure the session has a checkpoint folder, which jobs use to cut
+    lineage of reused intermediate results.
+    """
+    ensure_checkpoint_dir(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

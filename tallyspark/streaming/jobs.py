@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.dates import epoch_micros_ntz
 from tallyspark.plans.events import parse_archive
 from tallyspark.plans.metrics import actuator_metrics, request_rollup
 from tallyspark.session import default_store
@@ -160,12 +161,17 @@ def stream_snapshots(spark: SparkSession, source: str, store: str, window: str =
     the last window is delivered without waiting for the watermark.
     """
     stream = _file_stream(spark, source, "captured_payloads", files_per_batch)
-    rolled = request_rollup(actuator_metrics(stream)).withColumn("event_ts", F.col("captured_at").cast("timestamp"))
+    # Zone-less capture times are mapped to the instant with the same UTC wall clock (and back), so the
+    # windows are whole hours of the recorded clock whatever the session time zone is.
+    rolled = request_rollup(actuator_metrics(stream)).withColumn(
+        "event_ts", F.timestamp_micros(epoch_micros_ntz("captured_at")))
     agg = rolled.withWatermark("event_ts", lateness).groupBy("service", "host", F.window("event_ts", window).alias("w")).agg(
         F.max_by(F.struct("captured_at", "capture_id", "request_count", "total_time", "mean_time", "error_count"),
                  F.struct("captured_at", "capture_id")).alias("s"))
-    out = agg.select("service", "host", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                     F.col("w.end").cast("timestamp_ntz").alias("window_end"), "s.*")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    out = agg.select("service", "host",
+                     F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), epoch).alias("window_start"),
+                     F.timestamp_add("MICROSECOND", F.unix_micros("w.end"), epoch).alias("window_end"), "s.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(_attempt(f"{store}/updates", batch_id))
