@@ -257,3 +257,50 @@ SELECT login_id,
        CAST(count(*) AS INTEGER) AS event_count
 FROM ({PENDING_SCAN_PAIRS_SQL}) p GROUP BY login_id
 """
+
+
+def token_churn(spark: SparkSession, root: str, before: str = "2024-10-31", after: str = "2024-11-30") -> DataFrame:
+    """Users whose push token differs between the archive up to ``before`` and up to ``after``.
+
+    For each user the last non-null token is taken over lines of archive days up
+    to each cutoff (an empty token means removed).  One row per user whose state
+    changed: ``change`` is 'new' (no token before), 'removed' (token before, none
+    after) or 'changed'.  Both states come from one aggregate with conditional
+    ``max_by``, a map-side partial aggregate per user.
+    """
+    parsed = parse_archive(read_table(spark, root, "event_archive")).filter(
+        ~F.col("rejected") & F.col("login_id").isNotNull() & F.col("device_token").isNotNull()
+        & (F.col("archive_day") <= F.lit(after).cast("date")))
+    order = F.struct("archive_day", "file_name", "line_no")
+    early = F.col("archive_day") <= F.lit(before).cast("date")
+    states = parsed.groupBy("login_id").agg(
+        F.max_by(F.when(early, F.col("device_token")), F.when(early, order)).alias("token_before"),
+        F.max_by("device_token", order).alias("token_after"))
+    had = F.coalesce(F.col("token_before"), F.lit("")) != ""
+    has = F.coalesce(F.col("token_after"), F.lit("")) != ""
+    change = (F.when(~had & has, F.lit("new")).when(had & ~has, F.lit("removed"))
+              .when(had & has & (F.col("token_before") != F.col("token_after")), F.lit("changed")))
+    return states.select("login_id", F.when(had, F.col("token_before")).alias("token_before"),
+                         F.when(has, F.col("token_after")).alias("token_after"), change.alias("change")).filter(
+        F.col("change").isNotNull())
+
+
+TOKEN_CHURN_SQL = f"""
+WITH e AS (SELECT * FROM ({EVENT_ARCHIVE_INGEST_SQL}) x
+           WHERE login_id IS NOT NULL AND device_token IS NOT NULL AND archive_day <= DATE '2024-11-30'),
+s AS (
+  SELECT login_id,
+         arg_max(device_token, (archive_day, file_name, line_no)) FILTER (WHERE archive_day <= DATE '2024-10-31')
+           AS b,
+         arg_max(device_token, (archive_day, file_name, line_no)) AS a
+  FROM e GROUP BY login_id
+), c AS (
+  SELECT login_id, CASE WHEN coalesce(b, '') <> '' THEN b END AS token_before,
+         CASE WHEN coalesce(a, '') <> '' THEN a END AS token_after,
+         CASE WHEN coalesce(b, '') = '' AND coalesce(a, '') <> '' THEN 'new'
+              WHEN coalesce(b, '') <> '' AND coalesce(a, '') = '' THEN 'removed'
+              WHEN coalesce(b, '') <> '' AND b <> a THEN 'changed' END AS change
+  FROM s
+)
+SELECT * FROM c WHERE change IS NOT NULL
+"""

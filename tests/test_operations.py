@@ -29,6 +29,7 @@ CASES = [
     (E.event_time_profile, E.EVENT_TIME_PROFILE_SQL),
     (E.pending_scan_pairs, E.PENDING_SCAN_PAIRS_SQL),
     (E.scan_event_batches, E.SCAN_EVENT_BATCHES_SQL),
+    (E.token_churn, E.TOKEN_CHURN_SQL),
     (P.profile_partial_upsert, P.PROFILE_PARTIAL_UPSERT_SQL),
     (P.profile_backfill, P.PROFILE_BACKFILL_SQL),
     (P.entrance_year_fill, P.ENTRANCE_YEAR_FILL_SQL),
