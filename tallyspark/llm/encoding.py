@@ -59,7 +59,7 @@ class TextEncoder:
             if len(self._words) > self._max_words:
                 self._words = {"": b""}
             words = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + 500]]
-            self._learn(set().union(*words) - self._words.keys())
+            self._learn({w for text in words for w in text if w not in self._words})
             known = self._words.__getitem__
             out += [b"".join(map(known, w)) for w in words]
         return out
