@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.scratch import stored
+from tallyspark.llm.scratch import small, stored
 from tallyspark.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -89,8 +89,14 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     return hosts.withColumn("host_share", shrunk).withColumn("trusted", F.col("host_share") <= TRUSTED_SHARE)
 
 
-def _kept(m: Column, trusted: Column) -> Column:
-    return ~m["base_failed"] & (m["n_broken"] <= F.coalesce(trusted, F.lit(False)).cast("int"))
+def _kept(trusted: Column) -> Column:
+    return ~F.col("base_failed") & (F.col("n_broken") <= trusted.cast("int"))
+
+
+def _with_hosts(rows: DataFrame) -> DataFrame:
+    """Measured rows with ``host_share`` and ``trusted`` of their host."""
+    hosts = stored(host_verdicts(rows), "hosts").select(F.col("source").alias("host"), "host_share", "trusted")
+    return rows.join(hosts, F.col("source").eqNullSafe(F.col("host")))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -105,22 +111,19 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     judged each; an empty table gives no rows.
     """
     rows = stored(_measured(documents).select("row.doc_id", "row.source", "m.*"), "measures")
-    hosts = stored(host_verdicts(rows), "hosts").select(F.col("source").alias("host"), "host_share", "trusted")
-    judged = rows.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-    m = {c: F.col(c) for c in ("base_failed", "n_broken")}
-    return judged.select("doc_id", *MEASURES, "base_failed", _kept(m, F.col("trusted")).alias("kept"), "host_share")
+    return _with_hosts(rows).select("doc_id", *MEASURES, "base_failed", _kept(F.col("trusted")).alias("kept"), "host_share")
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that :func:`judge_documents` keeps, with their own columns.
 
-    The texts are read twice and never shuffled unless there are too many hosts to broadcast.
+    A verdict depends on the text and the host alone, so rejected rows are found by a hash of both.
     """
-    measured = _measured(documents)
-    hosts = stored(host_verdicts(measured.select("row.source", "m.*")), "hosts")
-    hosts = hosts.select(F.col("source").alias("host"), "trusted")
-    judged = measured.join(hosts, F.col("row.source").eqNullSafe(F.col("host")), "left")
-    return judged.filter(_kept(F.col("m"), F.col("trusted"))).select("row.*")
+    key = lambda prefix="": F.xxhash64(F.col(prefix + "source"), F.col(prefix + "text").cast("string"))
+    rows = stored(_measured(documents).select("row.source", "m.*", key("row.").alias("rejected")), "measures")
+    judged = _with_hosts(rows).filter(~_kept(F.col("trusted")))
+    rejected = stored(judged.select("rejected").distinct(), "rejected")
+    return documents.join(small(rejected), key() == F.col("rejected"), "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
