@@ -111,9 +111,9 @@ class ByteModel:
 
     @classmethod
     def fit(cls, gram: np.ndarray, n: np.ndarray) -> ByteModel:
-        """Escape estimate: a context seen T times with D different next bytes escapes with D / (T + D).
+        """Escape estimate: a context seen T times with D different next bytes escapes with D / 2T.
 
-        Occurrences whose gram was too rare to keep count as escapes.  Escaping
+        Each next byte gives half an occurrence to the escape.  Occurrences whose gram was too rare to keep count as escapes.  Escaping
         leaves out the bytes the context offers: the shorter context's chances of
         all other bytes are scaled up to sum to one.
         """
@@ -137,9 +137,9 @@ class ByteModel:
                 total, lower = kept, np.full(len(keys), 1 / 256)
             others = np.maximum(1 - np.bincount(which, weights=lower, minlength=len(contexts)), 1e-9)
             model.grams.append(keys)
-            model.chances.append(np.log10(counts / (total + kinds)[which]))
+            model.chances.append(np.log10((counts - 0.5) / total[which]))
             model.contexts.append(contexts)
-            model.escapes.append(np.log10((kinds + total - kept) / (total + kinds) / others))
+            model.escapes.append(np.log10((0.5 * kinds + total - kept) / total / others))
             counts_before = counts
         return model
 

@@ -99,16 +99,18 @@ def chosen_path_buckets(sets: DataFrame) -> DataFrame:
     """``path``, ``set_id`` and bucket size ``n`` of every final bucket with two sets or more."""
     runs = math.ceil(math.log(1 - RECALL) / math.log(1 - SURVIVAL))
     roots = F.flatten(F.array(*[_split([F.lit(f"run {r}")]) for r in range(runs)]))
-    rows, final = sets.select(F.explode(roots).alias("path"), "set_id"), None
+    rows, final = sets.select(F.explode(roots).alias("path"), "set_id", F.lit(None).cast("bigint").alias("above")), None
     for depth in range(1, DEPTH + 1):
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         rows = stored(rows.join(sizes, "path"), "buckets")
-        crowded = rows.filter(F.col("n") > BUCKET) if depth < DEPTH else rows.limit(0)
-        done = rows.filter(F.col("n") <= BUCKET) if depth < DEPTH else rows
+        # A bucket that kept over half of the sets above it holds copies of one text; splitting would only repeat it.
+        again = (F.col("n") > BUCKET) & (F.coalesce(2 * F.col("n") <= F.col("above"), F.lit(True))) & F.lit(depth < DEPTH)
+        crowded, done = rows.filter(again), rows.filter(~again).select("path", "set_id", "n")
         final = done if final is None else final.unionByName(done)
-        if depth == DEPTH or crowded.isEmpty():
+        if crowded.isEmpty():
             return final
-        rows = crowded.join(sets, "set_id").select(F.explode(_split([F.col("path")])).alias("path"), "set_id").distinct()
+        rows = crowded.join(sets, "set_id").select(
+            F.explode(_split([F.col("path")])).alias("path"), "set_id", F.col("n").alias("above")).distinct()
 
 
 def _compared(rows: DataFrame, group: str, size: str, compare: Callable, returns: str) -> DataFrame:
