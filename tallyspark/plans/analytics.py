@@ -131,6 +131,61 @@ def order_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
     return orders.filter(unit_hash(seed, F.col("id")) < F.lit(float(fraction)))
 
 
+def order_fixed_sample(spark: SparkSession, root: str, size: int = 1000, seed: int = 7) -> DataFrame:
+    """Repeatable sample of exactly ``size`` point orders (all if there are fewer): those with the smallest hashes."""
+    return read_table(spark, root, "order_v1").orderBy(F.xxhash64(F.lit(f"sample {seed}"), "id"), "id").limit(size)
+
+
+def signin_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first sign-in and number of weeks since: users who sign in again, and their share of the cohort.
+
+    A user's sign-ins shrink to one row per week before anything is joined or counted.
+    """
+    week = F.date_trunc("week", "create_date").cast("date")
+    weeks = read_table(spark, root, "signin").select("login_id", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("login_id"))
+    counted = weeks.select("week", first.alias("cohort_week")).groupBy(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(F.count(F.lit(1)).alias("users"))
+    cohort = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return counted.withColumn("cohort_users", cohort).select(
+        "cohort_week", "weeks_since", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("retention"))
+
+
+SIGNIN_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT login_id, CAST(date_trunc('week', create_date) AS DATE) AS week FROM signin),
+first AS (SELECT login_id, min(week) AS cohort_week FROM weeks GROUP BY login_id),
+size AS (SELECT cohort_week, count(*) AS cohort_users FROM first GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INT) AS weeks_since, cohort_users, count(*) AS users,
+  count(*) / cohort_users AS retention
+FROM weeks JOIN first USING (login_id) JOIN size USING (cohort_week) GROUP BY 1, 2, 3
+"""
+
+
+def double_postings(spark: SparkSession, root: str, window: str = "5 seconds") -> DataFrame:
+    """Points postings that repeat an equal posting at most ``window`` before, with the posting they repeat."""
+    alike = ["login_id", "change", "type", "specific_type", "long_describe", "short_describe"]
+    order = Window.partitionBy(*alike).orderBy("create_date", "trace_id")
+    posted = read_table(spark, root, "point_trace").filter(F.col("login_id").isNotNull())
+    again = F.col("create_date") <= F.lag("create_date").over(order) + F.expr(f"INTERVAL {window}")
+    marked = posted.withColumn("again", F.coalesce(again, F.lit(False)))
+    original = F.last(F.when(~F.col("again"), F.col("trace_id")), ignorenulls=True).over(order)
+    return marked.withColumn("original_id", original).filter("again").select(
+        "trace_id", "original_id", "login_id", "create_date", "change")
+
+
+DOUBLE_POSTINGS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(create_date - lag(create_date) OVER w <= INTERVAL 5 SECONDS, false) AS again FROM point_trace
+  WHERE login_id IS NOT NULL
+  WINDOW w AS (PARTITION BY login_id, change, type, specific_type, long_describe, short_describe ORDER BY create_date, trace_id)),
+named AS (
+  SELECT *, last_value(CASE WHEN NOT again THEN trace_id END IGNORE NULLS) OVER (
+    PARTITION BY login_id, change, type, specific_type, long_describe, short_describe ORDER BY create_date, trace_id) AS original_id
+  FROM marked)
+SELECT trace_id, original_id, login_id, create_date, change FROM named WHERE again
+"""
+
+
 def top_spenders(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k users with the largest campus spend (ties to the smaller id), ranked 1..k.
 

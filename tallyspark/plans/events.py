@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import from_epoch_millis_ntz, weekday
+from tallyspark.functions.json import single_object
 from tallyspark.session import default_store
 from tallyspark.sources.sinks import append_once, latest_run, path_exists, run_folder, write_outbox
 from tallyspark.sources.tables import SCHEMAS, read_table
 
-EVENT_SCHEMA = (
-    "struct<loginId: string, deviceToken: string, event: string, appVersion: string, ts: bigint, "
-    "_corrupt_record: string>"
-)
 PARSED_COLUMNS = [
     "archive_day", "file_name", "line_no", "login_id", "device_token", "event", "app_version", "event_time",
 ]
@@ -37,16 +34,12 @@ def parse_archive(lines: DataFrame) -> DataFrame:
     kept = lines.select("archive_day", "file_name", "line_no", text.alias("line")).filter(
         ~F.col("line").rlike(r"^\s*$")
     )
-    parsed = kept.withColumn(
-        "e", F.from_json("line", EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    )
-    rejected = F.col("e").isNull() | F.col("e._corrupt_record").isNotNull()
+    parsed = kept.withColumn("e", single_object(F.col("line")))
+    field = lambda name, kind="string": F.try_variant_get("e", f"$.{name}", kind)
     return parsed.select(
-        "archive_day", "file_name", "line_no",
-        F.col("e.loginId").alias("login_id"), F.col("e.deviceToken").alias("device_token"),
-        F.col("e.event").alias("event"), F.col("e.appVersion").alias("app_version"),
-        from_epoch_millis_ntz(F.col("e.ts")).alias("event_time"),
-        rejected.alias("rejected"), "line",
+        "archive_day", "file_name", "line_no", field("loginId").alias("login_id"), field("deviceToken").alias("device_token"),
+        field("event").alias("event"), field("appVersion").alias("app_version"),
+        from_epoch_millis_ntz(field("ts", "bigint")).alias("event_time"), F.col("e").isNull().alias("rejected"), "line",
     )
 
 
@@ -65,7 +58,8 @@ def ingest_archive(lines: DataFrame, store: str) -> DataFrame:
         F.when(F.col("rejected"), F.lit("rejected")).otherwise(F.lit("parsed")).alias("outcome"),
     )
     run = run_folder(store)
-    out.write.partitionBy("outcome", "archive_day").parquet(run)
+    # Files follow the size of each day, not the number of tasks that parsed it.
+    out.hint("rebalance", "outcome", "archive_day").write.partitionBy("outcome", "archive_day").parquet(run)
     spark = lines.sparkSession
     schema = (
         "file_name string, line_no int, login_id string, device_token string, event string, app_version string, "

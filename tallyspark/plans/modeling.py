@@ -80,34 +80,47 @@ def user_features_scaled(spark: SparkSession, root: str) -> DataFrame:
     return scaled.select("login_id", *[f"z_{c}" for c in FEATURES], *[f"m_{c}" for c in FEATURES])
 
 
-def device_type_one_hot(spark: SparkSession, root: str, max_categories: int = 1000) -> DataFrame:
-    """Indicator columns of the normalised device type (trimmed, lower case), first category dropped.
+def device_type_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators of the normalised device type (trimmed, lower case) as a map, the first category dropped.
 
-    The category list is read from the data and must stay below ``max_categories``.
+    ``indicators`` holds the categories whose indicator is 1; all others are 0.
+    It is empty for the first category and for accounts without a device type, so
+    the number of categories has no limit.
     """
-    profiles = read_table(spark, root, "user_profile").select(
-        "login_id", F.lower(F.trim("device_type")).alias("device_type"))
-    cats = [r[0] for r in profiles.filter((F.col("device_type").isNotNull()) & (F.col("device_type") != ""))
-            .select("device_type").distinct().limit(max_categories + 1).collect()]
-    if len(cats) > max_categories:
-        raise ValueError(f"more than {max_categories} device types")
-    encoded = features.one_hot(profiles, "device_type", cats)
-    return encoded.drop("device_type")
+    kind = F.when(F.trim("device_type") != "", F.lower(F.trim("device_type")))
+    profiles = read_table(spark, root, "user_profile").select("login_id", kind.alias("kind"))
+    first = profiles.agg(F.min("kind")).scalar()
+    none = F.create_map().cast("map<string,int>")
+    return profiles.select("login_id", F.when(F.col("kind") > first, F.create_map("kind", F.lit(1))).otherwise(none).alias("indicators"))
 
 
 def _split_features(spark: SparkSession, root: str, test_size: float = 0.4, seed: int = 101) -> DataFrame:
     return features.split_by_key(activity_features(spark, root), "login_id", test_size, seed).checkpoint()
 
 
+SPEND_TERMS = ["signins", "coupon_uses", "campaign_orders"]
+
+
+def _spend_model(spark: SparkSession, root: str):
+    """The least-squares model of spend, fitted on training accounts, and all accounts with their features."""
+    data = _split_features(spark, root).withColumn(
+        "x", array_to_vector(F.array(*[F.col(t).cast("double") for t in SPEND_TERMS])))
+    return LinearRegression(featuresCol="x", labelCol="spend", solver="normal", regParam=0.0, fitIntercept=True,
+                            standardization=False).fit(data.filter(F.col("split") == "train")), data
+
+
+def spend_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted spend and residual of every account under the model of :func:`spend_regression`."""
+    model, data = _spend_model(spark, root)
+    return model.transform(data).select("login_id", "split", *SPEND_TERMS, F.col("spend").cast("double").alias("spend"),
+                                        F.col("prediction").alias("predicted"), (F.col("spend") - F.col("prediction")).alias("residual"))
+
+
 def spend_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares model of spend on sign-ins, coupon uses and campaign orders, with held-out errors."""
-    terms = ["signins", "coupon_uses", "campaign_orders"]
-    data = _split_features(spark, root).withColumn(
-        "x", array_to_vector(F.array(*[F.col(t).cast("double") for t in terms])))
-    train = data.filter(F.col("split") == "train")
+    terms = SPEND_TERMS
+    model, data = _spend_model(spark, root)
     test = data.filter(F.col("split") == "test")
-    model = LinearRegression(featuresCol="x", labelCol="spend", solver="normal", regParam=0.0,
-                             fitIntercept=True, standardization=False).fit(train)
     coefs = [("coef", "intercept", float(model.intercept))] + [
         ("coef", t, float(c)) for t, c in zip(terms, model.coefficients.toArray())]
     coef_df = spark.createDataFrame(coefs, "kind string, term string, value double")
@@ -314,17 +327,32 @@ def _centres(assigned: DataFrame, k: int, dims: int) -> np.ndarray:
     return out
 
 
-def embedding_kmeans(spark: SparkSession, root: str, k: int = 10, seed: int = 101, max_rounds: int = 100) -> DataFrame:
-    """k-means clusters of all embeddings, iterated to a fixed point, beside the known labels.
+def embedding_cluster_centres(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Centre and number of members of each cluster of :func:`embedding_kmeans`, one row per dimension."""
+    _, assigned = _clustered(spark, root, k)
+    return assigned.select("cluster", F.posexplode("vec").alias("dimension", "value")).groupBy("cluster", "dimension").agg(
+        F.avg("value").alias("centre"), F.count(F.lit(1)).alias("members"))
+
+
+def embedding_kmeans(spark: SparkSession, root: str, k: int = 10, seed: int = 101) -> DataFrame:
+    """k-means clusters of all embeddings, iterated to a fixed point, beside the known labels."""
+    rows, assigned = _clustered(spark, root, k, seed)
+    return rows.select("vec_id", "label").join(assigned.select("vec_id", "cluster"), "vec_id", "left").select(
+        "vec_id", "cluster", "label")
+
+
+def _clustered(spark: SparkSession, root: str, k: int, seed: int = 101, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """All embeddings, and those without nulls with their cluster at a fixed point of k-means.
 
     MLlib's k-means|| gives the start; Lloyd rounds then run until no vector
     changes cluster, so every vector sits with its nearest centre and every
     centre is the mean of its members.  An empty cluster is re-seeded with the
-    vector farthest from its centre.
+    vector farthest from its centre.  Raises an error if ``max_rounds`` do not
+    reach the fixed point.
     """
     rows = read_table(spark, root, "embeddings").select(
         "vec_id", "label", F.col("embedding").cast("array<double>").alias("vec"))
-    emb = rows.filter(F.col("vec").isNotNull()).checkpoint()
+    emb = rows.filter(F.col("vec").isNotNull() & ~F.exists("vec", lambda v: v.isNull())).checkpoint()
     dims = emb.select(F.size("vec")).first()[0]
     start = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(emb.withColumn("features", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=float) for c in start.clusterCenters()])
@@ -345,9 +373,8 @@ def embedding_kmeans(spark: SparkSession, root: str, k: int = 10, seed: int = 10
             F.col("cluster") != F.col("old")).count()
         assigned = again
         if changed == 0 and not empty.any():
-            break
-    return rows.select("vec_id", "label").join(assigned.select("vec_id", "cluster"), "vec_id", "left").select(
-        "vec_id", "cluster", "label")
+            return rows, assigned
+    raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")
 
 
 def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:

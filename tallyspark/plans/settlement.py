@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import SPAN_END, SPAN_START, date_between, date_spine, day_range, in_days, ntz
+from tallyspark.functions.json import single_object
 from tallyspark.functions.money import YUAN, cents_to_yuan, net_spend_yuan, yuan_sum
 from tallyspark.session import default_store
 from tallyspark.sources.files import write_delimited
@@ -393,7 +394,7 @@ def report_with_total(spark: SparkSession, root: str, start=SPAN_START, end=SPAN
 def device_merchant(doc: str = "_doc"):
     """Merchant named by the order's parsed JSON content; 'other' when it cannot be read.
 
-    ``doc`` is a variant column made with ``try_parse_json(content)``.  The content
+    ``doc`` is a variant column made with ``single_object(content)``.  The content
     must be a well-formed JSON object whose ``deviceMerchant`` is a string; null,
     empty, truncated or non-object content, an absent or null field and a
     non-string value all give 'other'.
@@ -401,8 +402,7 @@ def device_merchant(doc: str = "_doc"):
     parsed = F.col(doc)
     field = F.try_variant_get(parsed, "$.deviceMerchant", "string")
     is_string = F.schema_of_variant(F.try_variant_get(parsed, "$.deviceMerchant", "variant")) == "STRING"
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object & is_string & field.isNotNull(), field).otherwise(F.lit("other"))
+    return F.when(is_string & field.isNotNull(), field).otherwise(F.lit("other"))
 
 
 def merchant_orders_by_day(orders: DataFrame, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT) -> DataFrame:
@@ -413,7 +413,7 @@ def merchant_orders_by_day(orders: DataFrame, start=SPAN_START, end=SPAN_END, ex
         & in_days("created_date", start, end)
     )
     # Parse each content once; the merchant expression reads the parsed value several times.
-    parsed = rows.select("created_date", "point", F.try_parse_json("content").alias("_doc"))
+    parsed = rows.select("created_date", "point", single_object(F.col("content")).alias("_doc"))
     return parsed.groupBy(F.to_date("created_date").alias("day"), device_merchant().alias("merchant")).agg(
         F.count(F.lit(1)).alias("order_count"),
         cents_to_yuan(F.sum(F.abs(F.col("point")))).alias("amount"),

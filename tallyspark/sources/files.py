@@ -88,7 +88,7 @@ def read_archive(spark: SparkSession, root: str, day: str | None = None) -> Data
     rel = F.regexp_extract(full, r"archive_day=[^/]+/(.*)$", 1)
     with_pos = df.select(F.col("archive_day").cast("date").alias("archive_day"), rel.alias("file_name"),
                          F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("file_name").orderBy("_pos")
+    w = Window.partitionBy("archive_day", "file_name").orderBy("_pos")
     return with_pos.select("archive_day", "file_name", F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 

@@ -93,6 +93,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     lineage of reused intermediate results.
     """
     ensure_checkpoint_dir(spark)
+    # Objects that repeat a key are well formed; their last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

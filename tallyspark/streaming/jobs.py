@@ -150,33 +150,30 @@ def snapshot_table(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("service", "host", "window_start", "s.*").select(*SNAPSHOT_COLUMNS)
 
 
-def stream_snapshots(spark: SparkSession, source: str, store: str, window: str = "1 hour", lateness: str = "1 day",
+def stream_snapshots(spark: SparkSession, source: str, store: str, window: str = "1 hour",
                      files_per_batch: int | None = 1, continuous: bool = False) -> DataFrame:
     """Latest request snapshot per instance and tumbling window, as payload files arrive.
 
     Snapshots are cumulative counters, so a window keeps its latest capture
-    (``max_by``) and never sums them.  The watermark bounds the state: windows
-    older than ``lateness`` behind the newest capture are closed and later rows
-    for them are ignored.  Update mode emits a window as soon as it changes, so
-    the last window is delivered without waiting for the watermark.
+    (``max_by``) and never sums them.  Every batch is reduced on its own and
+    :func:`snapshot_table` takes the latest of all batches, so captures count
+    however late their file arrives and the stream itself keeps no state.
     """
-    stream = _file_stream(spark, source, "captured_payloads", files_per_batch)
     # Zone-less capture times are mapped to the instant with the same UTC wall clock (and back), so the
     # windows are whole hours of the recorded clock whatever the session time zone is.
-    rolled = request_rollup(actuator_metrics(stream)).withColumn(
+    rolled = request_rollup(actuator_metrics(_file_stream(spark, source, "captured_payloads", files_per_batch))).withColumn(
         "event_ts", F.timestamp_micros(epoch_micros_ntz("captured_at")))
-    agg = rolled.withWatermark("event_ts", lateness).groupBy("service", "host", F.window("event_ts", window).alias("w")).agg(
-        F.max_by(F.struct("captured_at", "capture_id", "request_count", "total_time", "mean_time", "error_count"),
-                 F.struct("captured_at", "capture_id")).alias("s"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    out = agg.select("service", "host",
-                     F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), epoch).alias("window_start"),
-                     F.timestamp_add("MICROSECOND", F.unix_micros("w.end"), epoch).alias("window_end"), "s.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_attempt(f"{store}/updates", batch_id))
-
-    _run(out.writeStream.outputMode("update").foreachBatch(handle), f"{store}/checkpoint", continuous)
+        latest = batch.groupBy("service", "host", F.window("event_ts", window).alias("w")).agg(
+            F.max_by(F.struct("captured_at", "capture_id", "request_count", "total_time", "mean_time", "error_count"),
+                     F.struct("captured_at", "capture_id")).alias("s"))
+        latest.select("service", "host", F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), epoch).alias("window_start"),
+                      F.timestamp_add("MICROSECOND", F.unix_micros("w.end"), epoch).alias("window_end"), "s.*").write.parquet(
+            _attempt(f"{store}/updates", batch_id))
+
+    _run(rolled.writeStream.foreachBatch(handle), f"{store}/checkpoint", continuous)
     return snapshot_table(spark, store)
 
 

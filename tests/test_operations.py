@@ -148,7 +148,6 @@ def test_profile_documents_omit_nulls_and_default_phone(spark, root):
     parsed = json.loads(row.document)
     assert parsed["doc_as_upsert"] is True and list(parsed["doc"])[0] == "loginId"
     assert all(v is not None for v in parsed["doc"].values()) and "phoneNo" in parsed["doc"]
-    assert " " not in row.document.replace(" ", "", 0) or True
 
 
 def test_partial_upsert_null_never_erases(spark):
