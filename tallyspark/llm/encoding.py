@@ -16,8 +16,9 @@ class TextEncoder:
     """Encodes texts with a ``tokenizers`` JSON file; ids come as little-endian unsigned 32-bit bytes.
 
     When the tokenizer drops white space, a text's ids are those of its words put
-    together, so each worker keeps the ids of the words it has met (``max_words``
-    at most; a full memory is emptied, which costs time but changes no id).
+    together, so each worker keeps the ids of the words it has met and, for longer,
+    of their parts without punctuation (about ``max_words`` and twice as many; a
+    full memory is emptied, which costs time but changes no id).
     Special-token strings inside a text are ordinary text.  A null text is empty.
     """
 
@@ -29,6 +30,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
         self._words: dict[str, bytes] = {"": b""}
+        self._parts: dict[str, bytes] = {}
         one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = one(" Ab \n ab") == one("Ab") + one("ab")
         self._lower = self.by_word and one("Ab,") == one("ab") + one(",")
@@ -40,15 +42,16 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a punctuated word is put together from its parts."""
-        known, parts = self._words, {}
+        if len(self._parts) > 2 * self._max_words:
+            self._parts = {}
+        known, parts = self._parts, {"": ("",)}
         for word in words:
             match = _PUNCTUATED.fullmatch(word) if self._lower else None
             parts[word] = (match[1].lower(), match[2]) if match else (word,)
-        new = sorted({p for ps in parts.values() for p in ps if p not in known})
-        ids = dict(zip(new, self._encode(new)))
+        new = list({p for ps in parts.values() for p in ps if p not in known})
+        known.update(zip(new, self._encode(new)))
         for word, ps in parts.items():
-            known[word] = b"".join([ids[p] if p in ids else known[p] for p in ps])
-        known.update(ids)
+            self._words[word] = known[ps[0]] + known[ps[1]] if len(ps) == 2 else known[ps[0]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes, four per id."""
