@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, OneVsRest,
-    RandomForestClassifier,
+    DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -19,10 +18,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tallyspark.functions.hashing import unit_hash
-from tallyspark.operators import evaluation, features, neighbors
+from tallyspark.operators import evaluation, features, kernel_svm, neighbors
 from tallyspark.plans.campaigns import CAMPAIGN
 from tallyspark.session import default_store
 from tallyspark.sources.sinks import run_folder
@@ -163,10 +161,8 @@ def _train_test(spark, root):
 
 def knn_predictions(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     train, test = _train_test(spark, root)
-    ranked = neighbors.nearest_neighbours(train, test.filter(F.col("vec").isNotNull()), k)
-    pred = neighbors.vote(ranked, k)
-    return test.select("vec_id", F.col("label").alias("actual")).join(pred, "vec_id", "left").select(
-        "vec_id", "actual", F.col("predicted").cast("int"))
+    return neighbors.classify(train, test, [k]).select(
+        "vec_id", F.col("label").alias("actual"), F.col("predicted")[0].alias("predicted"))
 
 
 def embedding_knn(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
@@ -178,11 +174,9 @@ def knn_error_curve(spark: SparkSession, root: str, max_k: int = 39) -> DataFram
     """Test error rate of nearest-neighbour classification for k = 1..39, from one ranked search."""
     train, test = _train_test(spark, root)
     test = test.filter(F.col("vec").isNotNull() & F.col("label").isNotNull())
-    ranked = neighbors.nearest_neighbours(train, test, max_k).checkpoint()
-    preds = neighbors.vote_curve(ranked, list(range(1, max_k + 1)))
-    joined = preds.join(test.select("vec_id", F.col("label").alias("actual")), "vec_id")
-    return joined.groupBy(F.col("k").cast("int").alias("k")).agg(
-        F.avg((F.col("predicted") != F.col("actual")).cast("double")).alias("error_rate"))
+    scored = neighbors.classify(train, test, list(range(1, max_k + 1)))
+    return scored.select("label", F.posexplode("predicted").alias("place", "predicted")).groupBy(
+        (F.col("place") + 1).alias("k")).agg(F.avg((F.col("predicted") != F.col("label")).cast("double")).alias("error_rate"))
 
 
 def knn_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -226,89 +220,45 @@ def _rff_gamma(train: DataFrame) -> float:
     return 1.0 / (dims * row.var) if row.var else 1.0
 
 
-def random_fourier_features(df: DataFrame, gamma: float, dims: int, components: int = 256, seed: int = 101) -> DataFrame:
-    """Random Fourier features ``sqrt(2/D) cos(W x + b)`` approximating an RBF kernel (Rahimi and Recht).
-
-    W (dims x D, normal with variance 2 gamma) and b (uniform on [0, 2 pi)) are a
-    fixed-seed parameter; the projection runs per Arrow batch in the executors.
-    """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(dims, components))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=components)
-    scale = np.sqrt(2.0 / components)
-    out_schema = StructType(df.schema.fields + [StructField("rff", ArrayType(DoubleType()))])
-
-    def project(batches):
-        for pdf in batches:
-            x = np.stack(pdf["vec"].to_numpy()) if len(pdf) else np.zeros((0, dims))
-            z = scale * np.cos(x @ w + b)
-            pdf["rff"] = list(z)
-            yield pdf
-
-    return df.mapInPandas(project, out_schema)
+#: Labelled rows that a support-vector model is fitted on at most, picked by a fixed hash of their id.
+SVM_ROWS = 20_000
 
 
-def _svm(c: float, n: int, max_iter: int = 50, parallelism: int = 4) -> OneVsRest:
-    svc = LinearSVC(featuresCol="features", labelCol="y", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter, tol=1e-6)
-    return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", parallelism=parallelism)
+def _svm_rows(train: DataFrame, max_train: int, folds: int = 1):
+    fold = F.floor(unit_hash(202, F.col("vec_id")) * folds).cast("int")
+    return neighbors.labelled_rows(train.withColumn("fold", fold), "vec_id", "vec", "label", max_train, 7, "fold")
 
 
-def embedding_svm(spark: SparkSession, root: str, c: float = 1.0, components: int = 256) -> DataFrame:
-    """One-vs-rest linear SVMs on random Fourier features approximating an RBF kernel (gamma 'scale')."""
+def embedding_svm(spark: SparkSession, root: str, c: float = 1.0, max_train: int = SVM_ROWS) -> DataFrame:
+    """One-vs-rest support-vector classifiers with an approximate RBF kernel (gamma 'scale')."""
     train, test = _train_test(spark, root)
-    gamma = _rff_gamma(train)
-    dims = train.select(F.size("vec")).first()[0]
-    tr = random_fourier_features(train, gamma, dims, components).withColumn("features", array_to_vector("rff")).withColumn(
-        "y", F.col("label").cast("double"))
-    te = random_fourier_features(test.filter(F.col("vec").isNotNull()), gamma, dims, components).withColumn(
-        "features", array_to_vector("rff"))
-    model = _svm(c, tr.count()).fit(tr)
-    scored = model.transform(te).select("vec_id", F.col("prediction").cast("int").alias("predicted"))
-    return test.select("vec_id", F.col("label").alias("actual")).join(scored, "vec_id", "left")
+    model = kernel_svm.fit_settings(spark, _svm_rows(train, max_train), [(c, _rff_gamma(train), -1)]).first()
+    return test.select("vec_id", F.col("label").alias("actual"),
+                       kernel_svm.predicted_label(model, F.col("vec")).alias("predicted"))
 
 
 GRID_C = (0.1, 1.0, 10.0, 100.0, 1000.0)
 GRID_GAMMA = (1.0, 0.1, 0.01, 0.001, 0.0001)
 
 
-def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, components: int = 64, score_iter: int = 10,
-                    parallelism: int = 8, store: str | None = None, grid_c: tuple[float, ...] = GRID_C,
-                    grid_gamma: tuple[float, ...] = GRID_GAMMA) -> DataFrame:
-    """Cross-validated accuracy of the RFF SVM over a C x gamma grid; the best setting is refit and kept.
+def svm_grid_search(spark: SparkSession, root: str, folds: int = 3, store: str | None = None,
+                    grid_c: tuple[float, ...] = GRID_C, grid_gamma: tuple[float, ...] = GRID_GAMMA,
+                    max_train: int = SVM_ROWS) -> DataFrame:
+    """Cross-validated accuracy of the :func:`embedding_svm` model over a C x gamma grid; the best is refit and kept.
 
-    Folds are a fixed hash of vec_id.  Features are projected once per gamma and
-    reused for every C and fold; the (C, fold) fits of a gamma are submitted
-    concurrently, and grid scores use ``score_iter`` optimiser steps.  The best
-    setting (ties to smaller C, then larger gamma) is refit on all training rows
-    with full iterations and saved.
+    Folds are a fixed hash of vec_id; every setting and fold is fitted by its own
+    task.  The best setting (ties to smaller C, then larger gamma) is refit without
+    held-out rows and written as a table to a new folder under ``store``.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     train, _ = _train_test(spark, root)
-    dims = train.select(F.size("vec")).first()[0]
-    tagged = train.withColumn("fold", (F.floor(unit_hash(202, F.col("vec_id")) * folds)).cast("int"))
-
-    def fold_score(proj: DataFrame, c: float, f: int) -> float:
-        fit_rows = proj.filter(F.col("fold") != f)
-        held = proj.filter(F.col("fold") == f)
-        model = _svm(c, fit_rows.count(), score_iter, 1).fit(fit_rows)
-        return model.transform(held).select(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0] or 0.0
-
-    results = []
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for gamma in grid_gamma:
-            proj = random_fourier_features(tagged, gamma, dims, components).withColumn(
-                "features", array_to_vector("rff")).withColumn("y", F.col("label").cast("double")).checkpoint()
-            jobs = {(c, f): pool.submit(fold_score, proj, c, f) for c in grid_c for f in range(folds)}
-            for c in grid_c:
-                results.append((c, gamma, float(np.mean([jobs[(c, f)].result() for f in range(folds)]))))
-    best = sorted(results, key=lambda r: (-r[2], r[0], -r[1]))[0]
-    proj = random_fourier_features(tagged, best[1], dims, components).withColumn(
-        "features", array_to_vector("rff")).withColumn("y", F.col("label").cast("double"))
-    model = _svm(best[0], proj.count()).fit(proj)
-    model.write().save(run_folder(store or default_store(spark, root, "models", "embedding_svm")))
-    rows = [(c, g, sc, (c, g) == (best[0], best[1])) for c, g, sc in results]
-    return spark.createDataFrame(rows, "c double, gamma double, score double, best boolean")
+    rows = _svm_rows(train, max_train, folds)
+    settings = [(c, gamma, fold) for c in grid_c for gamma in grid_gamma for fold in range(folds)]
+    fitted = kernel_svm.fit_settings(spark, rows, settings).groupBy("c", "gamma").agg(F.avg("score").alias("score")).collect()
+    best = min(fitted, key=lambda r: (-(r.score or 0.0), r.c, -r.gamma))
+    kernel_svm.fit_settings(spark, rows, [(best.c, best.gamma, -1)]).write.parquet(
+        run_folder(store or default_store(spark, root, "models", "embedding_svm")))
+    return spark.createDataFrame([(r.c, r.gamma, r.score, r == best) for r in fitted],
+                                 "c double, gamma double, score double, best boolean")
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
