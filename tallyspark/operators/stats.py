@@ -35,6 +35,12 @@ def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], list[str]]:
     return df.withColumn(ALL, F.lit(0)), [ALL], []
 
 
+def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Rows per group and distinct value ``v``, so that later steps move values instead of rows."""
+    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    return rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def describe_numeric(df: DataFrame, value: str, by=None) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max, per group."""
     keys = _cols(by)
@@ -57,7 +63,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by=None, shared_range:
     overall [min, max] (taken as scalar subqueries).
     """
     df, keys, shown = _grouped(df, by)
-    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    rows = _value_counts(df, keys, value)
     if shared_range:
         lo = rows.select(F.min("v")).scalar()
         hi = rows.select(F.max("v")).scalar()
@@ -72,12 +78,12 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by=None, shared_range:
     joined = rows.join(stats, keys, "inner")
     raw = F.floor((F.col("v") - F.col("lo")) * F.lit(bins) / (F.col("hi") - F.col("lo")))
     b0 = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
-    placed = joined.select(*keys, "v", "lo", "hi", b0.cast("int").alias("b0"))
+    placed = joined.select(*keys, "v", "n", "lo", "hi", b0.cast("int").alias("b0"))
     down = F.col("v") < edge(F.col("b0"))
     up = (F.col("v") >= edge(F.col("b0") + 1)) & (F.col("b0") < bins - 1) & (F.col("hi") > F.col("lo"))
-    fixed = placed.select(*keys, (F.when(down & (F.col("b0") > 0), F.col("b0") - 1)
+    fixed = placed.select(*keys, "n", (F.when(down & (F.col("b0") > 0), F.col("b0") - 1)
                                   .when(up, F.col("b0") + 1).otherwise(F.col("b0")) + 1).alias("bin"))
-    counts = fixed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = fixed.groupBy(*keys, "bin").agg(F.sum("n").alias("count"))
     spine = stats.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = spine.join(counts, [*keys, "bin"], "left")
     return out.select(
@@ -89,22 +95,16 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by=None, shared_range:
 def box_stats(df: DataFrame, value: str, by=None, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at ``whisker`` x IQR inside the data, and outlier counts per group."""
     df, keys, shown = _grouped(df, by)
-    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
+    rows = _value_counts(df, keys, value)
     q = rows.groupBy(*keys).agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"))
     q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    joined = rows.join(q, keys, "inner")
     iqr = F.col("q3") - F.col("q1")
-    low_fence = F.col("q1") - F.lit(whisker) * iqr
-    high_fence = F.col("q3") + F.lit(whisker) * iqr
-    whiskers = joined.groupBy(*keys, "q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("whisker_high"),
-    )
-    outliers = joined.join(whiskers.select(*keys, "whisker_low", "whisker_high"), keys, "inner")
-    counted = outliers.groupBy(*keys).agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers"))
-    result = whiskers.join(counted, keys, "inner")
+    low = F.col("v") < F.col("q1") - F.lit(whisker) * iqr
+    high = F.col("v") > F.col("q3") + F.lit(whisker) * iqr
+    result = rows.join(q, keys, "inner").groupBy(*keys, "q1", "median", "q3").agg(
+        F.min(F.when(~low, F.col("v"))).alias("whisker_low"), F.max(F.when(~high, F.col("v"))).alias("whisker_high"),
+        F.sum(F.when(low | high, F.col("n")).otherwise(0)).alias("outliers"))
     return result.select(*shown, "q1", "median", "q3", "whisker_low", "whisker_high",
                          F.col("outliers").cast("bigint"))
 

@@ -327,13 +327,13 @@ def _clustered(spark: SparkSession, root: str, k: int, seed: int = 101, max_roun
     raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")
 
 
-def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
-    """Projections of population-standardised embeddings on their first k principal components.
+def _components(spark: SparkSession, root: str, k: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """All embeddings, the standardised ones without nulls (``z``) and the loadings of the first k components.
 
     Each component's sign makes its largest-magnitude loading positive.
     """
     rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vec"))
-    emb = rows.filter(F.col("vec").isNotNull())
+    emb = rows.filter(F.col("vec").isNotNull() & ~F.exists("vec", lambda v: v.isNull()))
     dims = emb.select(F.size("vec")).first()[0]
     stats = emb.select(F.posexplode("vec").alias("d", "v")).groupBy("d").agg(
         F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
@@ -346,14 +346,29 @@ def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     z = emb.select("vec_id", F.zip_with(F.zip_with("vec", m_lit, lambda v, m: v - m), s_lit,
                                         lambda d, s: F.when(s > 0, d / s).otherwise(F.lit(0.0))).alias("z"))
     z = z.withColumn("features", array_to_vector("z")).checkpoint()
-    model = PCA(k=k, inputCol="features", outputCol="pcs").fit(z)
-    pc = model.pc.toArray()
-    signs = [1.0 if pc[np.argmax(np.abs(pc[:, j])), j] >= 0 else -1.0 for j in range(k)]
-    proj = vector_to_array(F.col("pcs"))
-    pcs = model.transform(z).select("vec_id", *[(proj[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(k)])
+    pc = PCA(k=k, inputCol="features", outputCol="pcs").fit(z).pc.toArray()
+    return rows, z, pc * np.where(pc[np.abs(pc).argmax(axis=0), np.arange(k)] >= 0, 1.0, -1.0)
+
+
+def embedding_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Projections of population-standardised embeddings on their first k principal components."""
+    rows, z, loadings = _components(spark, root, k)
+
+    def along(j: int):
+        weights = F.array(*[F.lit(float(x)) for x in loadings[:, j]])
+        return F.aggregate(F.zip_with("z", weights, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+    pcs = z.select("vec_id", *[along(j).alias(f"pc{j + 1}") for j in range(k)])
     return rows.select("vec_id").join(pcs, "vec_id", "left")
 
 
+def embedding_pca_loadings(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Weight of each embedding dimension in the principal components behind :func:`embedding_pca`."""
+    _, _, loadings = _components(spark, root, k)
+    return spark.createDataFrame([(j + 1, d, float(loadings[d, j])) for j in range(k) for d in range(len(loadings))],
+                                 "component int, dimension int, loading double")
+
+
 def embedding_softmax(spark: SparkSession, root: str) -> DataFrame:
     """Multinomial logistic (softmax) classifier of embedding labels, minimising cross-entropy."""
     train, test = _train_test(spark, root)

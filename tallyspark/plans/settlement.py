@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import SPAN_END, SPAN_START, date_between, date_spine, day_range, in_days, ntz
@@ -281,6 +281,38 @@ def merchant_payout_summary(spark: SparkSession, root: str, start=SPAN_START, en
     return payouts_by_merchant(read_table(spark, root, "elimination_trace"), start, end)
 
 
+def merchant_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and day with movement: campus sales owed, payouts made and the balance still owed after that day."""
+    none = F.lit(0).cast("decimal(18,2)")
+    owed = merchant_order_attribution(spark, root).select("day", "merchant", F.col("amount").alias("owed"), none.alias("paid"))
+    paid = merchant_payout_summary(spark, root).select(
+        F.col("date").alias("day"), F.col("merchant_name").alias("merchant"), none.alias("owed"), F.col("amount").alias("paid"))
+    days = owed.unionByName(paid).groupBy("day", "merchant").agg(yuan_sum(F.col("owed")).alias("owed"),
+                                                                 yuan_sum(F.col("paid")).alias("paid"))
+    so_far = Window.partitionBy("merchant").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("balance", F.sum(F.col("owed") - F.col("paid")).over(so_far).cast("decimal(18,2)"))
+
+
+def coupon_reduction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every coupon use with the reduction its coupon's terms give and how the recorded one compares.
+
+    ``finding`` is ``no_coupon``, ``no_terms``, ``no_amount``, ``match`` (within a
+    cent) or ``differs``.  Of coupons that share an id the first by terms counts.
+    """
+    uses = read_table(spark, root, "user_discount_detail").filter(F.col("type") == COUPON_USE).drop("type")
+    coupons = read_table(spark, root, "user_discount").filter(F.col("id").isNotNull()).groupBy(
+        F.col("id").alias("user_discount_id")).agg(F.min(F.struct("discount_name", "deductible_amount")).alias("terms"))
+    rate = F.expr("try_cast(trim(terms.discount_name) AS decimal(9,4))")
+    face, amount = F.col("terms.deductible_amount"), F.col("order_amount")
+    expected = F.when(F.col("discriminator") == "discount", (F.lit(10) - rate) * amount * F.lit(Decimal("0.1"))).when(
+        F.col("discriminator") == "deductible", F.when(face <= amount, face).when(face > amount, amount))
+    finding = (F.when(F.col("terms").isNull(), "no_coupon").when(F.col("expected").isNull(), "no_terms")
+               .when(F.col("reduce_amount").isNull(), "no_amount")
+               .when(F.abs(F.col("reduce_amount") - F.col("expected")) <= F.lit(Decimal("0.01")), "match").otherwise("differs"))
+    return uses.join(coupons, "user_discount_id", "left").withColumn("expected", expected.cast("decimal(18,4)")).withColumn(
+        "finding", finding).drop("terms")
+
+
 def settlement_report(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT,
                       as_of=DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
     """Write the reconciliation and merchant payout tables of a range as one report bundle."""
@@ -582,6 +614,30 @@ WHERE specific_type = 4 AND type = 2 AND flow_number IS NOT NULL AND flow_number
 GROUP BY 1, 2
 """
 
+MERCHANT_STATEMENT_SQL = f"""
+SELECT day, merchant, CAST(sum(owed) AS DECIMAL(18,2)) AS owed, CAST(sum(paid) AS DECIMAL(18,2)) AS paid,
+       CAST(sum(sum(owed) - sum(paid)) OVER (PARTITION BY merchant ORDER BY day) AS DECIMAL(18,2)) AS balance
+FROM (SELECT day, merchant, amount AS owed, 0 AS paid FROM ({MERCHANT_ORDER_ATTRIBUTION_SQL}) o
+      UNION ALL SELECT date, merchant_name, 0, amount FROM ({MERCHANT_PAYOUT_SUMMARY_SQL}) p) m
+GROUP BY day, merchant
+"""
+
+COUPON_REDUCTION_AUDIT_SQL = """
+WITH coupons AS (
+  SELECT id, discount_name, deductible_amount FROM user_discount WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY discount_name NULLS FIRST, deductible_amount NULLS FIRST) = 1),
+rows AS (
+  SELECT d.*, c.id AS coupon, CAST(CASE discriminator
+      WHEN 'discount' THEN (10 - try_cast(trim(discount_name) AS DECIMAL(9,4))) * order_amount * 0.1
+      WHEN 'deductible' THEN CASE WHEN deductible_amount <= order_amount THEN deductible_amount
+                                  WHEN deductible_amount > order_amount THEN order_amount END END AS DECIMAL(18,4)) AS expected
+  FROM user_discount_detail d LEFT JOIN coupons c ON c.id = d.user_discount_id WHERE type = 2)
+SELECT user_discount_id, login_id, create_time, discriminator, order_amount, reduce_amount, expected,
+  CASE WHEN coupon IS NULL THEN 'no_coupon' WHEN expected IS NULL THEN 'no_terms' WHEN reduce_amount IS NULL THEN 'no_amount'
+       WHEN abs(reduce_amount - expected) <= 0.01 THEN 'match' ELSE 'differs' END AS finding
+FROM rows
+"""
+
 POINTS_BY_TYPE_SQL = """
 SELECT specific_type, CAST(sum(change) AS BIGINT) AS change_sum, count(*) AS row_count
 FROM point_trace WHERE create_date > TIMESTAMP '2024-10-01 00:00:00'

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallyspark.operators import neighbors
+from tallyspark.operators import kernel_svm, neighbors
 from tallyspark.plans import modeling as MD
 from tests.compare import assert_matches_sql
 
@@ -181,3 +181,24 @@ def test_grid_search_marks_one_best_and_keeps_the_refit(spark, root, tmp_path):
     top = max(r.score for r in rows)
     assert best.score == top and best.c == min(r.c for r in rows if r.score == top)
     assert any(name.startswith("run=") for name in os.listdir(store))
+
+
+def test_loadings_turn_standardised_vectors_into_the_projections(spark, root):
+    rows = [r for r in spark.read.parquet(root + "/embeddings.parquet").collect() if r.embedding is not None]
+    x = np.array([r.embedding for r in rows], dtype=float)
+    loadings = np.zeros((x.shape[1], 2))
+    for r in MD.embedding_pca_loadings(spark, root).collect():
+        loadings[r.dimension, r.component - 1] = r.loading
+    assert (loadings ** 2).sum(axis=0) == pytest.approx([1.0, 1.0])
+    want = dict(zip([r.vec_id for r in rows], ((x - x.mean(axis=0)) / x.std(axis=0)) @ loadings))
+    for r in MD.embedding_pca(spark, root).collect():
+        assert (r.pc1, r.pc2) == pytest.approx(tuple(want[r.vec_id]), abs=1e-6)
+
+
+def test_margin_classifier_reaches_its_optimum():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(80, 4))
+    y = np.where(x[:, 0] + rng.normal(size=80) > 0, 1.0, -1.0)
+    w = kernel_svm.fit_margin(x, y, 3.0)
+    gradient = w - 2 * 3.0 * x.T @ (y * np.maximum(0.0, 1 - y * (x @ w)))
+    assert np.abs(gradient).max() < 1e-6

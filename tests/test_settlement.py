@@ -23,6 +23,8 @@ CASES = [
     (S.merchant_order_attribution, S.MERCHANT_ORDER_ATTRIBUTION_SQL),
     (S.points_by_type, S.POINTS_BY_TYPE_SQL),
     (S.payout_retry_report, S.PAYOUT_RETRY_REPORT_SQL),
+    (S.merchant_statement, S.MERCHANT_STATEMENT_SQL),
+    (S.coupon_reduction_audit, S.COUPON_REDUCTION_AUDIT_SQL),
 ]
 
 
