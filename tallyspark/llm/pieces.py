@@ -14,6 +14,7 @@ Exactly one path is then finite, and it is the one that merging finds.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 from tallyspark.sources.tables import read_table
 
 MARK = "▁"
+#: Words with the marks before them, and marks at the end of a text.
+WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Words up to this length take one search for their path.
+SHORT_WORD = 32
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -90,6 +95,9 @@ class PieceTransducer:
                 self.bytes[int(text[3:5], 16)] = index
             elif kind == UNKNOWN:
                 self.unknown = index
+        #: What each id adds to a decoded text.
+        self.raw = [bytes([int(t[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else
+                    (" ⁇ " if k == UNKNOWN else t).encode("utf-8") for t, k in zip(self.texts, self.kinds)]
         self.longest = max(map(len, self.arcs), default=1)
         self.neighbours = {t[k:k + 2] for t in self.arcs for k in range(len(t) - 1)}
         self.worst = min((s for _, s in self.arcs.values()), default=0.0) - 10
@@ -127,21 +135,25 @@ class PieceTransducer:
         Longer pieces are tried first; states from which no path leads on are not entered again.
         """
         path, dead = [], set()
-        at, before, size = 0, "", len(text)
-        while at < len(text):
-            size = min(size, self.longest, len(text) - at)
+        arcs, pairs, stands, end = self.arcs, self.pairs, self._stands, len(text)
+        at, before, size = 0, "", end
+        while at < end:
+            size = min(size, self.longest, end - at)
             while size:
                 piece = text[at:at + size]
-                if (piece in self.arcs and (at + size, piece) not in dead and self._stands("", piece)
-                        and (not before or self._stands(before, piece))):
-                    break
+                if piece in arcs and (not dead or (at + size, piece) not in dead):
+                    fits = pairs.get((before, piece))
+                    if fits is None:
+                        fits = stands("", piece) and stands(before, piece)
+                    if fits:
+                        break
                 size -= 1
-            if not size and text[at] not in self.arcs:
+            if not size and text[at] not in arcs:
                 size = 1  # goes out as bytes
             if size:
                 before = text[at:at + size]
                 path.append(before)
-                at, size = at + size, len(text)
+                at, size = at + size, end
             else:
                 dead.add((at, before))
                 size = len(path.pop()) - 1
@@ -177,8 +189,11 @@ class PieceTransducer:
         return ids
 
     def _word(self, word: str) -> list[int]:
-        """Ids of a word, remembered; a word is cut wherever no piece has its two neighbouring characters."""
+        """Ids of a word, remembered; a long word is cut wherever no piece has its two neighbouring characters."""
         if word not in self.known:
+            if len(word) <= SHORT_WORD:
+                self.known[word] = self._shortest(word)
+                return self.known[word]
             ids, start = [], 0
             for end in range(1, len(word) + 1):
                 if end == len(word) or word[end - 1:end + 1] not in self.neighbours:
@@ -198,26 +213,15 @@ class PieceTransducer:
         if len(self.known) > self.max_words:
             self.known = {}
         ids: list[int] = []
-        blanks = ""
-        for i, part in enumerate(text.split(MARK)):
-            if not part and i:
-                blanks += MARK
-                continue
-            word = blanks + (MARK if i else "") + part
-            blanks = ""
-            if word:
-                ids += self._word(word)
-        return ids + (self._shortest(blanks) if blanks else [])
+        known = self.known
+        for word in WORDS.findall(text):
+            found = known.get(word)
+            ids.extend(self._word(word) if found is None else found)
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: pieces and bytes put together, marks back to blanks, without the leading blank."""
-        out: list[bytes] = []
-        for i in ids:
-            if self.kinds[i] == BYTE:
-                out.append(bytes([int(self.texts[i][3:5], 16)]))
-            elif self.kinds[i] != CONTROL:
-                out.append((" ⁇ " if self.kinds[i] == UNKNOWN else self.texts[i]).encode("utf-8"))
-        text = b"".join(out).decode("utf-8", "replace").replace(MARK, " ")
+        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
