@@ -1,9 +1,11 @@
 """Toxicity of documents and of their sentences, learned from document labels alone.
 
 A document is a bag of sentences and counts as toxic when at least one of them
-is.  Sentence probabilities are combined by noisy-or, ``1 - prod(1 - p)``, and the
-sentence model is trained through that formula from document labels, so it can
-afterwards point to the sentences that made a document toxic.
+is.  Sentence probabilities are combined by noisy-or, ``1 - (1 - b) * prod(1 - p)``,
+and the sentence model is trained through that formula from document labels, so it
+can afterwards point to the sentences that made a document toxic.  The base rate
+``b`` counts once a document, and a sentence without telling words has ``p = 0``:
+harmless text stays harmless at any length.
 """
 
 from __future__ import annotations
@@ -25,6 +27,12 @@ WORD = re.compile(r"[^\W\d_]+")
 FEATURE_BITS = 22
 #: Log-odds of a sentence without any telling word.
 INTERCEPT = -8.0
+#: Weight that the words of a sentence must exceed to add anything, so that traces of weight don't add up over a long text.
+TELLING = 2.0
+#: Log probability of being clean at that weight; only what a sentence has beyond it counts.
+CLEAN = -math.log1p(math.exp(INTERCEPT + TELLING))
+#: Probability that a document with words is toxic though no sentence tells.
+BASE_RATE = 0.01
 #: Least number of toxic training documents in which a feature must occur.
 SUPPORT = 3
 ROUNDS = 80
@@ -59,8 +67,9 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_sentences(texts: list[str], toxic: list[int]) -> dict[int, float]:
     """Feature weights that maximise the documents' likelihood under noisy-or, with an L1 penalty.
 
-    Full-batch ascent with one adaptive step size per feature.  Without toxic
-    documents no feature has support and all weights are zero.
+    Full-batch ascent with one adaptive step size per feature.  Sentences that add
+    nothing yet take part in the slope, else none could become telling.  Without
+    toxic documents no feature has support and all weights are zero.
     """
     features, per_sentence, per_document = _bags(texts)
     y = np.array(toxic, dtype=np.float64)[per_document > 0]
@@ -76,8 +85,9 @@ def fit_sentences(texts: list[str], toxic: list[int]) -> dict[int, float]:
     document_starts = np.cumsum(per_document) - per_document
     weights, squares, penalty = np.zeros(len(names)), np.full(len(names), 1e-8), 0.001 * y.sum()
     for _ in range(ROUNDS):
-        z = INTERCEPT + np.add.reduceat(weights[f], sentence_starts)
-        clean = np.add.reduceat(-np.logaddexp(0, z), document_starts)  # log of prod(1 - p)
+        z = INTERCEPT + np.maximum(np.add.reduceat(weights[f], sentence_starts), 0)
+        sentences = np.minimum(-np.logaddexp(0, z) - CLEAN, 0)
+        clean = math.log1p(-BASE_RATE) + np.add.reduceat(sentences, document_starts)  # log of (1 - b) * prod(1 - p)
         p = np.clip(-np.expm1(clean), 1e-9, 1 - 1e-12)
         slope = np.repeat(np.where(y == 1, (1 - p) / p, -1.0), per_document) / (1 + np.exp(-z))
         gradient = np.bincount(f, weights=np.repeat(slope, per_sentence), minlength=len(names)) * supported
@@ -118,19 +128,22 @@ class _Scorer:
         self.model, self.max_words, self.words = model, max_words, {}
 
     def sentence(self, sentence: str) -> float:
-        """Log of the probability that a lower-case sentence is clean; zero without words."""
+        """Log of the probability that a lower-case sentence is clean; zero without telling words."""
         found = set(WORD.findall(sentence))
         if not found:
             return 0.0
         for word in [w for w in found if w not in self.words]:
             self.words[word] = sum(self.model.get(f, 0.0) for f in _features(word))
         telling = sum(map(self.words.__getitem__, found))
-        return -math.log1p(math.exp(min(INTERCEPT + telling, 500.0))) if telling > 0 else CLEAN
+        return -math.log1p(math.exp(min(INTERCEPT + telling, 500.0))) - CLEAN if telling > TELLING else 0.0
 
     def text(self, text: str | None) -> float:
         if len(self.words) > self.max_words:
             self.words = {}
-        return float(-np.expm1(sum(map(self.sentence, SENTENCE.findall((text or "").lower())))))
+        text = (text or "").lower()
+        if not WORD.search(text):
+            return 0.0
+        return -math.expm1(math.log1p(-BASE_RATE) + sum(map(self.sentence, SENTENCE.findall(text))))
 
     def offending(self, text: str) -> list[dict]:
         """Place, length and probability of each sentence that is more likely toxic than not, else of the worst one."""
@@ -139,14 +152,10 @@ class _Scorer:
         return [{"start": a, "length": n, "score": p} for a, n, p in spans if p >= min(0.5, worst)]
 
 
-#: Log probability that a sentence without telling words is clean.
-CLEAN = -math.log1p(math.exp(INTERCEPT))
-
-
 def score_toxicity(documents: DataFrame, model: dict[int, float]) -> DataFrame:
     """``documents`` with ``toxicity`` (0 to 1) and ``offending`` sentences (start, length, score) of toxic ones.
 
-    Whole texts are scored; a null or empty text scores 0.  Every row and column
+    Whole texts are scored; a text without words scores 0.  Every row and column
     is kept, repeated rows included; a column already named ``toxicity`` or
     ``offending`` is replaced.
     """

@@ -180,6 +180,17 @@ def test_toxicity_finds_sentences_from_document_labels(spark, documents):
     assert toxicity.train_toxicity(documents, labels.limit(0)) == {}
 
 
+def test_length_alone_is_not_toxic():
+    # Made-up insult and harmless sentences.
+    clean = ["the house is big. we walk home", "rain falls on the hill. birds sing", "tea is warm. the road is long"] * 20
+    model = toxicity.fit_sentences(clean + [t + ". you nitwit" for t in clean[:20]], [0] * 60 + [1] * 20)
+    scorer = toxicity._Scorer(model)
+    long = ". ".join(clean * 200)
+    assert len(toxicity.SENTENCE.findall(long)) > 20_000
+    assert scorer.text(long) == pytest.approx(scorer.text(clean[0])) and scorer.text(long) < 0.05
+    assert scorer.text(long + ". you nitwit") > 0.5
+
+
 def test_url_rules_match_sql(spark, duck):
     urls = [None, "", "no scheme", "http://", "http://NET", "http://a.net/", "https://x.example.net/en/1?u=http://b.org/fr/", "http://example.net/en",
             "http://example.com/de/x", "http://notexample.com/de/", "http://a.org/fr/#x", "http://a.org?/fr/", "x://y://z.net/", "http://a.net/", "http://É.net//en/"]
