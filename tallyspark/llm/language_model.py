@@ -1,24 +1,23 @@
-"""Code length of documents under prediction by partial matching, from the document down to single bytes.
-
-A token is predicted from the document so far, else from its frequency in the
-training corpus, else byte by byte.  The byte model is a trie of contexts: where a
-context has seen the next byte it gives it a share of its counts; else it escapes
-to the context one byte shorter, which leaves out the bytes already offered.
-Contexts start at the white space before a word, so a new word's code length
-depends on the word alone.
+"""Code length of documents under prediction by partial matching over their bytes.
+
+Every byte of a text is predicted from the bytes before it, across words.  Where a
+context has seen the next byte in training it gives it a share of its counts; else
+it escapes to the context one byte shorter, which leaves out the bytes already
+offered.  What followed the same context earlier in the text adds to these chances.
+The counts of all contexts are kept, spread over the tasks by the two
+bytes that end a context: each task prices the places of all texts that fall to it,
+and a text's score is the sum of its places.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +25,17 @@ from tallyspark.llm.scratch import stored
 from tallyspark.llm.toxicity import held_out_fold
 from tallyspark.sources.tables import read_table
 
-#: Longest context in bytes; a context and its next byte fit seven bytes of a 64-bit key.
+#: Longest context in bytes; a context and its next byte fill seven bytes of a 64-bit key.
 ORDER = 6
-#: Weight of the training corpus against the document so far, in tokens.
-MEMORY = 1000.0
-#: A gram or word that is rarer than one in so many is left to shorter contexts or to the join: at most so many are kept.
-GRAMS_KEPT, WORDS_KEPT = 1_000_000, 1_000_000
+#: Weight of the training corpus against the text so far, in places of the same context.
+MEMORY = 4.0
+#: Words rarer than one in so many meet their frequency in a join; at most so many travel to the tasks.
+WORDS_KEPT = 1_000_000
+#: Bytes of text that are sorted at once, and bytes of all texts for each part of the counts beyond the least number of parts.
+BLOCK, PART, LEAST_PARTS = 4_000_000, 1 << 28, 24
+#: An odd factor, and its inverse modulo 65536, that spreads the last two bytes of contexts evenly over the parts.
+SPREAD = 40503
+GATHER = pow(SPREAD, -1, 1 << 16)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -59,45 +63,47 @@ def count_words(documents: DataFrame, once_per_text: bool = False) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of ``' word '`` end to end, and for each predicted byte its place and how many bytes of its word precede it."""
-    data = np.frombuffer(b"".join([b" " + w + b" " for w in words]), dtype=np.uint8)
-    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
-    starts = np.repeat(np.cumsum(lengths) - lengths, lengths - 1)
-    place = np.arange(len(data))
-    place = np.delete(place, np.cumsum(lengths) - lengths)
-    return data, place, place - starts
+def _places(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every byte of the texts, end to end, and the number of bytes of each text.
 
-
-def _keys(data: np.ndarray, place: np.ndarray, order: int) -> np.ndarray:
-    """The ``order`` bytes before each place and the byte there, as one number with the order on top."""
-    key = np.full(len(place), order + 1, dtype=np.uint64)
-    for back in range(order, -1, -1):
-        key = (key << np.uint64(8)) | data[place - back].astype(np.uint64)
-    return key
-
-
-def count_grams(words: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of every context of up to ``ORDER`` bytes with its next byte (``gram``) in distinct words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        flush = lambda t: pa.RecordBatch.from_arrays(
-            [pa.array(t.index.to_numpy().astype(np.int64)), pa.array(t.to_numpy().astype(np.int64))], names=["gram", "n"])
-        for batch in batches:
-            data, place, before = _positions(batch.column(0).to_pylist())
-            parts = [] if totals is None else [totals]
-            for order in range(ORDER + 1):
-                deep = before >= order
-                parts.append(pd.Series(1, index=_keys(data, place[deep], order)))
-            totals = pd.concat(parts).groupby(level=0, sort=False).sum()
-            if len(totals) > 2_000_000:
-                yield flush(totals)
-                totals = None
-        if totals is not None:
-            yield flush(totals)
-
-    return words.select("word").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    A text is its words with single blanks between them and a line end, after line
+    ends only.  The key holds, from the top, the spread last two bytes of the
+    context, the four before them from last to first, and the byte itself.
+    """
+    streams = [b"\n" * ORDER + b" ".join(split_words(t)) + b"\n" for t in texts]
+    data = np.frombuffer(b"".join(streams), dtype=np.uint8)
+    lengths = np.fromiter(map(len, streams), dtype=np.int64, count=len(streams))
+    own = np.ones(len(data), dtype=bool)
+    own[((np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)).ravel()] = False
+    key = np.zeros(len(data) - ORDER, dtype=np.uint64)
+    for back in [*range(1, ORDER + 1), 0]:
+        key = (key << np.uint64(8)) | data[ORDER - back:len(data) - back]
+        if back == 2:
+            key = key * np.uint64(SPREAD) & np.uint64(0xFFFF)
+    return key[own[ORDER:]], lengths - ORDER
+
+
+def _gram(key: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of the context and the next byte, as one number."""
+    if order >= 2:
+        context = key >> np.uint64(8 * (ORDER + 1 - order))
+    else:
+        context = ((key >> np.uint64(40)) * np.uint64(GATHER) & np.uint64(0xFFFF)) >> np.uint64(16 - 8 * order)
+    return (context << np.uint64(8)) | (key & np.uint64(0xFF))
+
+
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in a sorted table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
+def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    found, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
+    return found, np.bincount(which, weights=np.concatenate([np.zeros(0), *counts]), minlength=len(found))
 
 
 @dataclass
@@ -110,177 +116,233 @@ class ByteModel:
     escapes: list[np.ndarray]
 
     @classmethod
-    def fit(cls, gram: np.ndarray, n: np.ndarray) -> ByteModel:
-        """Escape estimate: a context seen T times with D different next bytes escapes with D / 2T.
+    def fit(cls, keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> ByteModel:
+        """The model of one part, from its distinct keys and, for contexts below two bytes, the counts of all byte pairs.
 
-        Each next byte gives half an occurrence to the escape.  Occurrences whose gram was too rare to keep count as escapes.  Escaping
-        leaves out the bytes the context offers: the shorter context's chances of
-        all other bytes are scaled up to sum to one.
+        Escape estimate: a context seen T times with D different next bytes escapes
+        with D / 2T, half an occurrence from each next byte.  The shorter context's
+        chances of all bytes not offered are scaled up to sum to one.
         """
-        model, counts_before = cls([], [], [], []), None
+        model, seen = cls([], [], [], []), np.flatnonzero(pairs).astype(np.uint64)
+        first = (((seen & np.uint64(0xFF00)) * np.uint64(SPREAD) & np.uint64(0xFFFF)) << np.uint64(40)) | (seen & np.uint64(0xFF))
         for order in range(ORDER + 1):
-            top = np.uint64(8 * (order + 1))
-            own = (gram >> top) == order + 1
-            by = np.argsort(gram[own])
-            keys, counts = gram[own][by], n[own][by].astype(np.float64)
-            contexts, which = np.unique(keys >> np.uint64(8), return_inverse=True)
-            kinds = np.bincount(which, minlength=len(contexts))
-            kept = np.bincount(which, weights=counts, minlength=len(contexts))
+            source, weights = (keys, counts) if order >= 2 else (first, pairs[pairs > 0])
+            grams, at, which = np.unique(_gram(source, order), return_index=True, return_inverse=True)
+            n = np.bincount(which, weights=weights, minlength=len(grams))
+            contexts, which = np.unique(grams >> np.uint64(8), return_inverse=True)
+            total, kinds = np.bincount(which, weights=n), np.bincount(which)
+            lower = np.full(len(grams), 1 / 256)
             if order:
-                # A context occurs as often as the gram of the same bytes; a gram's last bytes are a gram of the order below.
-                body = contexts & np.uint64((1 << (8 * order)) - 1)
-                mark = np.uint64(order << (8 * order))
-                total = np.maximum(kept, counts_before[np.searchsorted(model.grams[-1], mark | body)]) if len(keys) else kept
-                ending = mark | (keys & np.uint64((1 << (8 * order)) - 1))
-                lower = 10 ** model.chances[-1][np.searchsorted(model.grams[-1], ending)] if len(keys) else counts
-            else:
-                total, lower = kept, np.full(len(keys), 1 / 256)
-            others = np.maximum(1 - np.bincount(which, weights=lower, minlength=len(contexts)), 1e-9)
-            model.grams.append(keys)
-            model.chances.append(np.log10((counts - 0.5) / total[which]))
+                lower = 10 ** model.chances[-1][_find(model.grams[-1], _gram(source[at], order - 1))[0]]
+            others = np.maximum(1 - np.bincount(which, weights=lower), 1e-9)
+            model.grams.append(grams)
+            model.chances.append(np.log10((n - 0.5) / total[which]))
             model.contexts.append(contexts)
-            model.escapes.append(np.log10((0.5 * kinds + total - kept) / total / others))
-            counts_before = counts
+            model.escapes.append(np.log10(0.5 * kinds / total / others))
         return model
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word and the white space after it; the empty word ends a text."""
-        if not words:
-            return np.zeros(0)
-        data, place, before = _positions(words)
-        result, open_ = np.zeros(len(place)), np.arange(len(place))
+    def score(self, keys: np.ndarray) -> np.ndarray:
+        """Log10 probability of the byte of each key after its context."""
+        result, left = np.zeros(len(keys)), np.arange(len(keys))
         for order in range(ORDER, -1, -1):
-            now = open_[before[open_] >= order]
-            keys = _keys(data, place[now], order)
-            at = np.searchsorted(self.grams[order], keys)
-            at[at == len(self.grams[order])] = 0
-            hit = self.grams[order][at] == keys if len(self.grams[order]) else np.zeros(len(keys), dtype=bool)
-            result[now[hit]] += self.chances[order][at[hit]] if hit.any() else 0
-            missed, contexts = now[~hit], keys[~hit] >> np.uint64(8)
-            if len(self.contexts[order]):
-                at = np.searchsorted(self.contexts[order], contexts)
-                at[at == len(self.contexts[order])] = 0
-                seen = self.contexts[order][at] == contexts
-                result[missed[seen]] += self.escapes[order][at[seen]]
-            done = np.zeros(len(place), dtype=bool)
-            done[now[hit]] = True
-            open_ = open_[~done[open_]]
-        result[open_] += np.log10(1 / 256)
-        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-        return np.add.reduceat(result, np.cumsum(lengths) - lengths)
-
-
-def fit_byte_model(words: DataFrame) -> ByteModel:
-    """The byte model of the distinct words in a table of word counts; each counts once, as new words resemble rare ones.
-
-    Grams rarer than one in ``GRAMS_KEPT`` are left to shorter contexts, so each
-    order keeps at most that many however large the corpus is.
+            grams = _gram(keys[left], order)
+            at, hit = _find(self.grams[order], grams)
+            result[left[hit]] += self.chances[order][at[hit]]
+            left, grams = left[~hit], grams[~hit]
+            at, seen = _find(self.contexts[order], grams >> np.uint64(8))
+            result[left[seen]] += self.escapes[order][at[seen]]
+        result[left] -= math.log10(256)
+        return result
+
+
+def _sum_by_text(keys: np.ndarray, n: np.ndarray, texts: np.ndarray, size: int, chance: np.ndarray) -> np.ndarray:
+    """Log10 probability of the places of each of ``size`` texts, which adapts to the text so far.
+
+    ``keys`` are in order, each with its log10 ``chance`` from training and its
+    number ``n`` of places, whose texts stand end to end.  A byte that followed its
+    context j times in the J earlier places of the text has (m * chance + j) / (m + J),
+    with m = ``MEMORY``; the product is the same in any order of the places.
     """
-    grams = stored(count_grams(words), "grams")
-    total = words.agg(F.sum(F.octet_length("word") + 1).alias("n")).first()["n"] or 0
-    kept = grams.filter(F.col("n") >= total / GRAMS_KEPT).toArrow()
-    return ByteModel.fit(kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
+    pairs, times = np.unique(np.repeat(np.arange(len(keys)), n) * size + texts, return_counts=True)
+    key, text = np.divmod(pairs, size)
+    earlier = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    rises = np.log10(np.repeat(MEMORY * 10 ** chance[key], times) + earlier)
+    context = np.cumsum(np.diff(keys >> np.uint64(8), prepend=keys[:1] >> np.uint64(8)) != 0)
+    contexts, which = np.unique(context[key] * size + text, return_inverse=True)
+    places = np.bincount(which, weights=times).astype(np.int64)
+    falls = np.cumsum(np.log10(MEMORY + np.arange(places.max())))[places - 1]
+    return np.bincount(np.repeat(text, times), weights=rises, minlength=size) - np.bincount(contexts % size, weights=falls, minlength=size)
 
 
-def known_mass(words: DataFrame, model: ByteModel) -> float:
-    """Total probability that the byte model gives to words of the table; new words share the rest."""
+def count_pairs(documents: DataFrame) -> np.ndarray:
+    """Occurrences of each byte after each byte in all texts, at 256 times the first plus the second."""
 
-    def mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            total = float(np.sum(10 ** model.score(batch.column(0).to_pylist())))
-            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["mass"])
-
-    return words.select("word").mapInArrow(mass, "mass double").agg(F.sum("mass")).first()[0] or 0.0
-
-
-class _NewWords:
-    """Byte-model probabilities of words, remembered between the texts of a task."""
-
-    def __init__(self, model: ByteModel, max_words: int = 600_000):
-        self.model, self.max_words, self.known = model, max_words, {}
-
-    def learn(self, words: set[bytes]) -> dict[bytes, float]:
-        if len(self.known) > self.max_words:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (10 ** self.model.score(new)).tolist()))
-        return self.known
-
-
-def score_documents(documents: DataFrame, training: DataFrame, memory: float = MEMORY) -> DataFrame:
+            for start in range(0, batch.num_rows, 1000):
+                streams = [b"\n" + b" ".join(split_words(t)) for t in batch.column(0).slice(start, 1000).to_pylist()]
+                data = np.frombuffer(b"".join(streams) + b"\n", dtype=np.uint8).astype(np.int64)
+                total += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
+
+    found = documents.select(F.col("text").cast("string")).mapInArrow(count, "pair bigint, n bigint")
+    table = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(1 << 16)
+    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
+    return pairs
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes first."""
+    return len(values).to_bytes(8, "little") + pa.compress(
+        values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    """Numbers of a type from :func:`_pack`."""
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data[8:], n * size, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(flat.reshape(size, n).T).view(kind).ravel()
+
+
+PLACES = "part int, asked boolean, keys binary, counts binary, texts binary, rows binary"
+
+
+def _split_places(parts: int, asked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from rows and texts to the distinct keys of blocks of texts, by part; with their texts if ``asked``."""
+    bounds = np.array([-(-(p << 16) // parts) << 40 for p in range(parts + 1)], dtype=np.uint64)
+
+    def block(rows: list[int], texts: list[str | None]) -> pa.RecordBatch:
+        keys, lengths = _places(texts)
+        if asked:
+            by = np.argsort(keys)
+            keys, text = keys[by], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)[by]
+        else:
+            keys.sort()
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        keys, ends = keys[starts], np.append(starts, len(keys))
+        counts, cuts, out = np.diff(ends).astype(np.uint32), np.searchsorted(keys, bounds), []
+        own = _pack(np.diff(np.array(rows, dtype=np.int64), prepend=0)) if asked else None
+        for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if a < b:
+                out.append((part, asked, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]),
+                            _pack(text[ends[a]:ends[b]]) if asked else None, own))
+        types = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=[f.split()[0] for f in PLACES.split(", ")])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, texts, size = [], [], 0
+        for batch in batches:
+            for row, text in zip(batch.column(0), batch.column(1)):
+                rows.append(row.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1] or "") + ORDER + 1
+                if size > BLOCK:
+                    yield block(rows, texts)
+                    rows, texts, size = [], [], 0
+        if rows:
+            yield block(rows, texts)
+
+    return split
+
+
+def score_bytes(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """Parts of the log10 probability (``score``) of each text of ``documents``, to be summed by its ``row``."""
+    pairs = count_pairs(training)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(LEAST_PARTS + size // PART, 1 << 16)
+    seen = training.select(F.lit(0).cast("bigint").alias("row"), F.col("text").cast("string")).mapInArrow(_split_places(parts, False), PLACES)
+    asked = documents.select("row", "text").mapInArrow(_split_places(parts, True), PLACES)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, model, keys, counts, waiting = None, None, [], [], 0
+        for batch in batches:
+            for i in range(batch.num_rows):
+                r = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                if r["part"] != part:
+                    part, model, keys, counts, waiting = r["part"], None, [], [], 0
+                own, n = np.cumsum(_unpack(r["keys"], np.uint64), dtype=np.uint64), _unpack(r["counts"], np.uint32)
+                if not r["asked"]:
+                    keys.append(own)
+                    counts.append(n)
+                    waiting += len(own)
+                    if waiting > max(BLOCK, len(keys[0])):
+                        merged = _merge(keys, counts)
+                        keys, counts, waiting = [merged[0]], [merged[1]], 0
+                    continue
+                if model is None:
+                    model = ByteModel.fit(*_merge(keys, counts), pairs)
+                    keys, counts = [], []
+                rows, texts = np.cumsum(_unpack(r["rows"], np.int64)), _unpack(r["texts"], np.uint32)
+                sums = _sum_by_text(own, n, texts, len(rows), model.score(own))
+                there = sums != 0
+                yield pa.RecordBatch.from_arrays([pa.array(rows[there]), pa.array(sums[there])], names=["row", "score"])
+
+    places = seen.unionByName(asked).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "asked")
+    return places.mapInArrow(answer, "row bigint, score double")
+
+
+def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Code length of every document under models trained on the texts of ``training``.
 
     ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those that occur
     in training; ``train_tokens``; ``base_score``, the log10 probability under
-    smoothed word frequencies; ``score``, that under the full model.  Case of A-Z
-    and the kind of white space make no difference.
-
-    The model predicts each token from the document so far, escapes with weight
-    ``memory`` to the word's frequency in training, and for words not seen there to
-    the byte model, which leaves out the words that were.
+    smoothed word frequencies; ``score``, that of all its bytes under the context
+    model.  Case of A-Z and the kind of white space make no difference.
 
     A null or empty text is its end alone.  Every row is scored, repeated rows and
     ids each; other columns are ignored.  Without training texts all tokens are new.
     Frequencies of frequent words travel to the tasks, at most ``WORDS_KEPT`` of
     them; rarer words meet theirs in a join.
     """
+    documents = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
+                                        F.col("text").cast("string")), "texts")
     words = stored(count_words(training), "words")
     ends = training.count()
-    totals = words.agg(F.sum("n").alias("n"), F.count("word").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
+    totals = words.agg(F.sum("n").alias("n"), F.count("word").alias("v")).first()
     n, v = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
-    model = fit_byte_model(words)
-    escape = (totals["once"] + 1) / (n + 2)  # the share of tokens that were new when they came
-    new_share = escape / max(1 - known_mass(words, model), 1e-6)
     # At most WORDS_KEPT words can each make up more than that share of all tokens.
     table = words.filter(F.col("n") > n / WORDS_KEPT).toArrow()
     counts = dict(zip(table["word"].to_pylist(), table["n"].to_pylist())) | ({b"": ends} if ends else {})
-    frequent = {w: (math.log10(c + 0.1), memory * c * (1 - escape) / n) for w, c in counts.items()}
-    shared = documents.sparkSession.sparkContext.broadcast((model, frequent))
+    shared = documents.sparkSession.sparkContext.broadcast({w: math.log10(c + 0.1) for w, c in counts.items()})
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_model, known = shared.value
-        scorer, row, lgamma = _NewWords(byte_model), TaskContext.get().partitionId() << 36, math.lgamma
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                texts = [Counter(split_words(t) + [b""]) for t in part.column(1).to_pylist()]
-                chance = scorer.learn({w for t in texts for w in t if w not in known})
                 out: list[tuple] = []
-                for doc_id, tokens in zip(part.column(0).to_pylist(), texts):
-                    row += 1
-                    often, base, natural, size = 0, 0.0, 0.0, tokens.total()
+                for row, doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 1000).columns)):
+                    tokens = Counter(split_words(text) + [b""])
+                    often, base = 0, 0.0
                     for word, k in tokens.items():
                         if word in known:
-                            log, prior = known[word]
                             often += k
-                            base += k * log
-                            natural += math.log(prior) if k == 1 else lgamma(prior + k) - lgamma(prior)
+                            base += k * known[word]
                         else:
-                            out.append((row, None, word, k, None, None, chance[word]))
-                    natural -= lgamma(memory + size) - lgamma(memory)
+                            out.append((row, None, word, k, None, None))
                     # The document's own row carries a key with a blank, which no word has.
-                    out.append((row, doc_id, b" %d" % row, size, often, base, natural / math.log(10)))
+                    out.append((row, doc_id, b" %d" % row, tokens.total(), often, base))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
 
-    parts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(score, SCHEMA)
-    joined = parts.join(words, "word", "left")
+    joined = documents.mapInArrow(look_up, SCHEMA).join(words, "word", "left")
     own, count, k = F.col("known").isNotNull(), F.coalesce("n", F.lit(0)), F.col("tokens")
-    prior = memory * F.when(count > 0, count * (1 - escape) / max(n, 1)).otherwise(F.col("value") * new_share)
-    again = F.when(k > 1, F.aggregate(F.sequence(F.lit(1), k - 1), F.lit(0.0), lambda a, j: a + F.log10(F.col("prior") + j)))
-    joined = joined.withColumn("prior", F.greatest(prior, F.lit(1e-300)))
-    sums = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max(F.when(own, k)).alias("n_tokens"),
-        F.sum(F.when(own, F.col("known")).when(count > 0, k).otherwise(0)).alias("n_known"),
-        F.sum(F.when(own, F.col("frequency")).otherwise(k * F.log10(count + 0.1))).alias("frequency"),
-        F.sum(F.when(own, F.col("value")).otherwise(F.log10("prior") + F.coalesce(again, F.lit(0.0)))).alias("score"))
+    by_word = joined.select(
+        "row", "doc_id", F.when(own, k).alias("n_tokens"),
+        F.when(own, F.col("known")).when(count > 0, k).otherwise(0).alias("n_known"),
+        F.when(own, F.col("frequency")).otherwise(k * F.log10(count + 0.1)).alias("frequency"))
+    sums = by_word.unionByName(score_bytes(documents, training), allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("frequency").alias("frequency"), F.sum("score").alias("score"))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
                        (F.col("frequency") - F.col("n_tokens") * F.lit(math.log10(n + 0.1 * (v + 1)))).alias("base_score"),
                        "score")
 
 
-NAMES = ["row", "doc_id", "word", "tokens", "known", "frequency", "value"]
-TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-SCHEMA = "row bigint, doc_id bigint, word binary, tokens bigint, known bigint, frequency double, value double"
+NAMES = ["row", "doc_id", "word", "tokens", "known", "frequency"]
+TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64()]
+SCHEMA = "row bigint, doc_id bigint, word binary, tokens bigint, known bigint, frequency double"
 
 
 def document_language_scores(spark: SparkSession, root: str) -> DataFrame:

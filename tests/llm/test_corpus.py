@@ -125,29 +125,60 @@ def test_language_model_base_is_exact_and_chances_sum_to_one(documents, empty, r
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in counts for w in ws), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in ws))
         assert r.score < 0
-    model = language_model.fit_byte_model(language_model.count_words(training))
-    # From the start of a word, all continuations by one byte share the chance of the start.
-    data, place = np.array([32] + [0], dtype=np.uint8), np.array([1])
-    total = 0.0
-    for byte in range(256):
-        data[1] = byte
-        key, chance = language_model._keys(data, place, 1), 0.0
-        for order in (1, 0):
-            key = language_model._keys(data, place, order)
-            at = np.searchsorted(model.grams[order], key)[0]
-            if at < len(model.grams[order]) and model.grams[order][at] == key[0]:
-                chance += model.chances[order][at]
-                break
-            at = np.searchsorted(model.contexts[order], key >> np.uint64(8))[0]
-            chance += model.escapes[order][at]
-        else:
-            chance += math.log10(1 / 256)
-        total += 10 ** chance
-    assert total == pytest.approx(1)
+    # After any context, seen or not, the chances of all bytes sum to one.
+    keys, _ = language_model._places([t for i, t, _ in rows if i % 5])
+    model = language_model.ByteModel.fit(*language_model._merge([keys], [np.ones(len(keys))]), language_model.count_pairs(training))
+    asked, _ = language_model._places([t for i, t, _ in rows if i % 5 == 0] + ["never seen: QX#"])
+    contexts = np.unique(asked & ~np.uint64(255))
+    chances = 10 ** model.score((contexts[:, None] | np.arange(256, dtype=np.uint64)).ravel())
+    assert chances.reshape(-1, 256).sum(axis=1) == pytest.approx(1)
     assert language_model.score_documents(empty, empty).count() == 0
     assert language_model.score_documents(documents, empty).count() == len(rows)
 
 
+def test_language_model_scores_whole_texts_like_brute_force(documents, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK", 5000)  # so that texts fall into several blocks
+    stream = lambda t: b"\n" * 6 + b" ".join((t or "").encode().lower().split()) + b"\n"
+    seen = {}
+    for i, t, _ in rows:
+        if i % 5:
+            s = stream(t)
+            for at in range(6, len(s)):
+                for order in range(7):
+                    seen.setdefault(s[at - order:at], Counter())[s[at]] += 1
+
+    def chance(context: bytes, byte: int, known: dict) -> float:
+        if (context, byte) not in known:
+            shorter = lambda b: chance(context[1:], b, known) if context else 1 / 256
+            if context not in seen:
+                known[context, byte] = shorter(byte)
+            elif byte in seen[context]:
+                known[context, byte] = (seen[context][byte] - 0.5) / seen[context].total()
+            else:
+                escape = 0.5 * len(seen[context]) / seen[context].total()
+                known[context, byte] = escape * shorter(byte) / (1 - sum(map(shorter, seen[context])))
+        return known[context, byte]
+
+    known: dict = {}
+    got = {r.doc_id: r.score for r in language_model.score_documents(documents, documents.filter("doc_id % 5 != 0")).collect()}
+    for i, t, _ in rows:
+        s, here, want, weight = stream(t), {}, 0.0, language_model.MEMORY
+        for at in range(6, len(s)):
+            earlier = here.setdefault(s[at - 6:at], Counter())
+            want += math.log10((weight * chance(s[at - 6:at], s[at], known) + earlier[s[at]]) / (weight + earlier.total()))
+            earlier[s[at]] += 1
+        assert got[i] == pytest.approx(want)
+
+
+def test_language_model_tells_a_text_from_its_shuffled_words(spark):
+    text = " ".join(f"{a} {b}" for a, b in [("salt", "pepper"), ("bread", "butter"), ("cup", "saucer"), ("lock", "key")] * 5)
+    words = text.split()
+    random.Random(1).shuffle(words)
+    table = spark.createDataFrame([(0, text), (1, " ".join(words))], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(table, table.filter("doc_id = 0")).collect()}
+    assert score[0] > score[1] + 5
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(3)
     syllables = ["ta", "ko", "mi", "ra", "sen", "lu", "vo", "pi", "ne", "sha"]
