@@ -29,10 +29,10 @@ from tallyspark.sources.tables import read_table
 ORDER = 6
 #: Weight of the training corpus against the text so far, in places of the same context.
 MEMORY = 4.0
-#: Words rarer than one in so many meet their frequency in a join; at most so many travel to the tasks.
+#: Frequencies of at most so many words, the most frequent ones, travel to the tasks; the others meet theirs in a join.
 WORDS_KEPT = 1_000_000
 #: Bytes of text that are sorted at once, and bytes of all texts for each part of the counts beyond the least number of parts.
-BLOCK, PART, LEAST_PARTS = 4_000_000, 1 << 28, 24
+BLOCK, PART, LEAST_PARTS = 4_000_000, 1 << 28, 12
 #: An odd factor, and its inverse modulo 65536, that spreads the last two bytes of contexts evenly over the parts.
 SPREAD = 40503
 GATHER = pow(SPREAD, -1, 1 << 16)
@@ -217,12 +217,16 @@ def _split_places(parts: int, asked: bool) -> Callable[[Iterator[pa.RecordBatch]
     def block(rows: list[int], texts: list[str | None]) -> pa.RecordBatch:
         keys, lengths = _places(texts)
         if asked:
-            by = np.argsort(keys)
+            by = np.argsort(keys, kind="stable")
             keys, text = keys[by], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)[by]
         else:
             keys.sort()
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         keys, ends = keys[starts], np.append(starts, len(keys))
+        if asked:  # the texts of a key as steps from one to the next, which take less room
+            first = text[starts]
+            text[1:] -= text[:-1].copy()
+            text[starts] = first
         counts, cuts, out = np.diff(ends).astype(np.uint32), np.searchsorted(keys, bounds), []
         own = _pack(np.diff(np.array(rows, dtype=np.int64), prepend=0)) if asked else None
         for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -275,7 +279,9 @@ def score_bytes(documents: DataFrame, training: DataFrame) -> DataFrame:
                 if model is None:
                     model = ByteModel.fit(*_merge(keys, counts), pairs)
                     keys, counts = [], []
-                rows, texts = np.cumsum(_unpack(r["rows"], np.int64)), _unpack(r["texts"], np.uint32)
+                rows, texts = np.cumsum(_unpack(r["rows"], np.int64)), np.cumsum(_unpack(r["texts"], np.uint32), dtype=np.int64)
+                starts = np.cumsum(n, dtype=np.int64) - n
+                texts -= np.repeat(np.append(0, texts[starts[1:] - 1]), n)
                 sums = _sum_by_text(own, n, texts, len(rows), model.score(own))
                 there = sums != 0
                 yield pa.RecordBatch.from_arrays([pa.array(rows[there]), pa.array(sums[there])], names=["row", "score"])
@@ -284,6 +290,15 @@ def score_bytes(documents: DataFrame, training: DataFrame) -> DataFrame:
     return places.mapInArrow(answer, "row bigint, score double")
 
 
+def _rare(words: DataFrame) -> int:
+    """A number of occurrences, about as small as can be, that at most ``WORDS_KEPT`` words exceed."""
+    least, kept = 0, words.count()
+    while kept > WORDS_KEPT:
+        least = 2 * least + 1
+        kept = words.filter(F.col("n") > least).count()
+    return least
+
+
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Code length of every document under models trained on the texts of ``training``.
 
@@ -303,8 +318,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     ends = training.count()
     totals = words.agg(F.sum("n").alias("n"), F.count("word").alias("v")).first()
     n, v = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
-    # At most WORDS_KEPT words can each make up more than that share of all tokens.
-    table = words.filter(F.col("n") > n / WORDS_KEPT).toArrow()
+    table = words.filter(F.col("n") > _rare(words)).toArrow()
     counts = dict(zip(table["word"].to_pylist(), table["n"].to_pylist())) | ({b"": ends} if ends else {})
     shared = documents.sparkSession.sparkContext.broadcast({w: math.log10(c + 0.1) for w, c in counts.items()})
 

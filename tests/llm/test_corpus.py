@@ -170,6 +170,15 @@ def test_language_model_scores_whole_texts_like_brute_force(documents, rows, mon
         assert got[i] == pytest.approx(want)
 
 
+def test_language_model_keeps_contexts_seen_once_in_a_large_corpus(spark):
+    rng, rare = random.Random(2), "zqxjkvwyprst"
+    filler = " ".join("".join(rng.choices("abcdef", k=10)) for _ in range(300_000))
+    table = spark.createDataFrame([(0, rare), (1, filler)], "doc_id bigint, text string")
+    score = language_model.score_documents(table.filter("doc_id = 0"), table).first().score
+    # One of two texts starts so; each later byte and the end follow a context that was seen once.
+    assert score == pytest.approx(math.log10(0.5 / 2) + len(rare) * math.log10(0.5))
+
+
 def test_language_model_tells_a_text_from_its_shuffled_words(spark):
     text = " ".join(f"{a} {b}" for a, b in [("salt", "pepper"), ("bread", "butter"), ("cup", "saucer"), ("lock", "key")] * 5)
     words = text.split()
