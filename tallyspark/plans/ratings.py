@@ -75,19 +75,18 @@ def low_rank_predict(spark: SparkSession, root: str, rank: int = 20) -> DataFram
 def rating_rmse(spark: SparkSession, root: str, test_size: float = 0.25, seed: int = 101, rank: int = 20) -> DataFrame:
     """Held-out RMSE of user-based, item-based and low-rank predictions.
 
-    Observed pairs are split by a hash of ``login_id|sku_no``; the matrix is built
-    from training pairs only and test pairs whose user and product both occur in
-    it are predicted.
+    Observed pairs are split by a hash of ``login_id|sku_no``.  The matrix has every
+    observed user and product and holds the training ratings, so each test pair is
+    predicted, also when its user or product has no training rating.
     """
     m = matrix(spark, root)
+    users, items = m.select(F.count_distinct("login_id"), F.count_distinct("sku_no")).first()
     split = split_by_key(m, F.concat_ws("|", "login_id", "sku_no"), test_size, seed).checkpoint()
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").select("login_id", "sku_no", F.col("r").alias("rating"))
-    test = test.join(train.select("login_id").distinct(), "login_id", "left_semi").join(
-        train.select("sku_no").distinct(), "sku_no", "left_semi")
     methods = {
-        "user_cf": recommend.user_cf_predict(train, test),
-        "sku_cf": recommend.item_cf_predict(train, test),
+        "user_cf": recommend.user_cf_predict(train, test, users, items),
+        "sku_cf": recommend.item_cf_predict(train, test, items),
         "low_rank": recommend.low_rank_predict(train, test, rank),
     }
     out = None
@@ -100,6 +99,11 @@ def rating_rmse(spark: SparkSession, root: str, test_size: float = 0.25, seed: i
     return out
 
 
+def sku_recommendations(spark: SparkSession, root: str, k: int = 5, rank: int = 20) -> DataFrame:
+    """The ``k`` products each rating user hasn't rated that the low-rank model scores highest."""
+    return recommend.low_rank_recommend(matrix(spark, root), k, rank)
+
+
 def rating_sparsity(spark: SparkSession, root: str) -> DataFrame:
     """Share of the user x product matrix without a rating, rounded half up to 3 places."""
     r = ratings(spark, root)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import recommend
+from tallyspark.operators.features import split_by_key
 from tallyspark.plans import ratings as RT
 from tests.compare import assert_matches_sql
 
@@ -80,10 +82,60 @@ def test_similar_skus_brute_force_with_low_threshold(spark, root):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
-def test_rating_rmse_reports_every_method(spark, root):
-    rows = {r.method: r for r in RT.rating_rmse(spark, root).collect()}
-    assert set(rows) == {"user_cf", "sku_cf", "low_rank"}
-    assert all(r.pairs > 0 and r.rmse >= 0 for r in rows.values())
+def _distance(x):
+    """One minus cosine between rows; a row of zeros has distance 1 to the others and 0 to itself."""
+    norms = np.linalg.norm(x, axis=1)
+    unit = x / np.where(norms > 0, norms, 1)[:, None]
+    w = 1 - unit @ unit.T
+    np.fill_diagonal(w, 0)
+    return w
+
+
+def test_rating_rmse_equals_dense_matrices_with_users_and_products_never_trained_on(spark, root, monkeypatch):
+    # Sparse ratings: some users and products have test pairs only.
+    rng = np.random.default_rng(3)
+    rows = [(f"u{u}", f"s{s}", float(rng.integers(1, 6))) for u in range(30) for s in range(25) if rng.random() < 0.08]
+    monkeypatch.setattr(RT, "matrix", lambda *_: spark.createDataFrame(rows, "login_id string, sku_no string, r double"))
+    split = {(r.login_id, r.sku_no): r.split for r in split_by_key(RT.matrix(), F.concat_ws("|", "login_id", "sku_no"), 0.5, 1).collect()}
+    users, items = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    R = np.zeros((len(users), len(items)))
+    test = []
+    for u, s, r in rows:
+        if split[u, s] == "train":
+            R[users.index(u), items.index(s)] = r
+        else:
+            test.append((users.index(u), items.index(s), r))
+    assert any(not R[u].any() for u, _, _ in test) and any(not R[:, s].any() for _, s, _ in test)
+    wu, wi, mean = _distance(R), _distance(R.T), R.mean(axis=1)
+    left, s, right = np.linalg.svd(R, full_matrices=False)
+    dense = {"user_cf": mean[:, None] + wu @ (R - mean[:, None]) / wu.sum(axis=1)[:, None], "sku_cf": R @ wi / wi.sum(axis=0),
+             "low_rank": (left[:, :3] * s[:3]) @ right[:3]}
+    got = {r.method: r for r in RT.rating_rmse(spark, root, test_size=0.5, seed=1, rank=3).collect()}
+    assert set(got) == set(dense)
+    for name, predicted in dense.items():
+        assert got[name].pairs == len(test)
+        assert got[name].rmse == pytest.approx(np.sqrt(np.mean([(predicted[u, i] - r) ** 2 for u, i, r in test])))
+
+
+@pytest.mark.parametrize("block", [4, 100_000])
+def test_recommendations_equal_dense_ranking(spark, block):
+    rng = np.random.default_rng(4)
+    R = np.where(rng.random((20, 11)) < 0.4, rng.integers(1, 6, (20, 11)), 0).astype(float)
+    R[:, 7] = R[:, 3]  # two products with equal scores
+    R[0], R[1] = 1, 2  # nothing left to recommend
+    R[2, 1:] = 0
+    R[2, 0] = 5
+    m = spark.createDataFrame([(f"u{u:02}", f"s{s:02}", float(R[u, s])) for u, s in zip(*map(lambda x: x.tolist(), np.nonzero(R)))], "login_id string, sku_no string, r double")
+    left, s, right = np.linalg.svd(R, full_matrices=False)
+    scores = np.round((left[:, :4] * s[:4]) @ right[:4], 6) + 0.0
+    want = {}
+    for u in range(20):
+        order = sorted((i for i in range(11) if not R[u, i]), key=lambda i: (-scores[u, i], i))
+        want.update({(f"u{u:02}", k + 1): (f"s{i:02}", scores[u, i]) for k, i in enumerate(order[:3])})
+    got = {(r.login_id, r.rank): (r.sku_no, r.score) for r in recommend.low_rank_recommend(m, 3, 4, block).collect()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    assert all(got[k][1] == pytest.approx(want[k][1], abs=2e-6) for k in want)
+    assert recommend.low_rank_recommend(m.limit(0)).count() == 0
 
 
 def test_item_cf_unrated_item_weights_are_one(spark):
