@@ -8,6 +8,8 @@ settlement figures.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +133,28 @@ def order_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
     return orders.filter(unit_hash(seed, F.col("id")) < F.lit(float(fraction)))
 
 
+def order_replacement_sample(spark: SparkSession, root: str, fraction: float = 0.25, seed: int = 7) -> DataFrame:
+    """Repeatable sample of point orders drawn with replacement, for resampling estimates.
+
+    Each order appears a Poisson number of times with mean ``fraction``, which a hash
+    of (seed, id) decides; that is how drawing with replacement looks from one row when
+    there are many, and it needs neither a count nor a shuffle.
+    """
+    if fraction < 0:
+        raise ValueError("fraction must not be negative")
+    # Chance of at most 0, 1, 2 ... draws; an order is drawn once for each that its hash exceeds.
+    chance = total = math.exp(-fraction)
+    up_to = [total]
+    while len(up_to) < fraction or chance > 1e-12:
+        chance *= fraction / len(up_to)
+        total += chance
+        up_to.append(total)
+    orders = read_table(spark, root, "order_v1")
+    u = unit_hash(f"draws {seed}", F.col("id"))
+    draws = F.size(F.filter(F.array(*[F.lit(c) for c in up_to]), lambda c: c <= u))
+    return orders.withColumn("draw", F.explode(F.array_repeat(F.lit(0), draws))).drop("draw")
+
+
 def order_fixed_sample(spark: SparkSession, root: str, size: int = 1000, seed: int = 7) -> DataFrame:
     """Repeatable sample of exactly ``size`` point orders (all if there are fewer): those with the smallest hashes."""
     return read_table(spark, root, "order_v1").orderBy(F.xxhash64(F.lit(f"sample {seed}"), "id"), "id").limit(size)

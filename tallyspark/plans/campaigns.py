@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import SPAN_END, SPAN_START, day_range, in_days
 from tallyspark.session import default_store
-from tallyspark.sources.sinks import write_outbox
+from tallyspark.sources.sinks import write_outbox, write_report_bundle
 from tallyspark.sources.tables import read_table
 
 # specific_type of campaign goods orders.
@@ -60,6 +60,17 @@ def full_attendance(spark: SparkSession, root: str, start="2024-12-01", end="202
     return counted.filter(F.col("signins") >= n)
 
 
+def campaign_report(spark: SparkSession, root: str, start="2024-12-01", end="2024-12-31", sku_names: dict[str, str] | None = None,
+                    folder: str | None = None) -> DataFrame:
+    """Write a campaign's redemptions and full-attendance list for one range as a report bundle; a rerun replaces it.
+
+    ``sources.sinks.read_report`` reads the current ``redemptions`` and ``full_attendance``.
+    """
+    first, last = day_range(start, end)
+    reports = {"redemptions": campaign_redemptions(spark, root, first, last, sku_names), "full_attendance": full_attendance(spark, root, first, last)}
+    return write_report_bundle(reports, folder or default_store(spark, root, "reports", f"campaign_{first}_{last}"))
+
+
 LEADERBOARD_SCHEMA = (
     "struct<code: int, data: array<struct<phone: string, rank: int, entranceYear: string, image: string, "
     "major: string, name: string, school: string, votes: bigint, activityId: bigint, joinDate: string, "

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import from_epoch_millis_ntz, weekday
 from tallyspark.functions.json import single_object
 from tallyspark.session import default_store
+from tallyspark.sources.files import archive_files, read_archive
 from tallyspark.sources.sinks import append_once, latest_run, path_exists, run_folder, write_outbox
 from tallyspark.sources.tables import SCHEMAS, read_table
 
@@ -90,6 +91,26 @@ def event_archive_ingest(spark: SparkSession, root: str, store: str | None = Non
     return ingest_archive(read_table(spark, root, "event_archive"), store or default_store(spark, root, "event_archive"))
 
 
+def ingest_day(spark: SparkSession, archive: str, day: str, store: str) -> DataFrame:
+    """Ingest one day of a gzipped archive and report each of its files.
+
+    Reads only that day's folder under ``archive`` (``archive_day=<day>``), writes typed
+    events and rejected lines to ``store`` as :func:`ingest_archive` does, and returns, per
+    file, ``lines`` and how many of them are blank, rejected or events.  A file without
+    lines or events keeps its row; a day without files gives none.
+    """
+    if not path_exists(spark, f"{archive.rstrip('/')}/archive_day={day}"):
+        return spark.createDataFrame([], "archive_day date, file_name string, lines bigint, blank_lines bigint, rejected bigint, events bigint")
+    lines = read_archive(spark, archive, day)
+    parsed = ingest_archive(lines, store).groupBy("file_name").agg(F.count(F.lit(1)).alias("events"))
+    rejected = rejected_lines(spark, store).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    read = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    files = archive_files(spark, archive, day).join(read, "file_name", "left").join(rejected, "file_name", "left").join(parsed, "file_name", "left")
+    files = files.fillna(0, ["lines", "rejected", "events"])
+    return files.select(F.lit(day).cast("date").alias("archive_day"), "file_name", "lines",
+                        (F.col("lines") - F.col("rejected") - F.col("events")).alias("blank_lines"), "rejected", "events")
+
+
 def last_tokens(events: DataFrame) -> DataFrame:
     """Last non-null token per user in archive order; users whose last token is '' are dropped."""
     rows = events.filter(F.col("login_id").isNotNull() & F.col("device_token").isNotNull())

@@ -71,6 +71,25 @@ def profile_backfill(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def index_documents(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+    """The document a search index holds for each login after profiles, activity updates and missing images are in.
+
+    The same result as sending the three kinds of updates one after the other, in one
+    join.  Null fields are left out; empty texts stay.  An account without a phone number
+    is listed under its login; a login known from updates alone is not.
+    """
+    accounts = profiles.withColumn("phone_no", F.coalesce("phone_no", "login_id"))
+    merged = merge_updates(accounts, updates).withColumn("image", F.coalesce("image", "game_image"))
+    names = DOCUMENT_FIELDS + [("game_image", "gameImage"), ("entrance_year", "entranceYear")]
+    return merged.select("login_id", F.to_json(F.struct(*[F.col(c).alias(n) for c, n in names]), {"ignoreNullFields": "true"}).alias("document"))
+
+
+def profile_index_sync(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """Bring the search index up to date: one whole document per login, written to an outbox for delivery."""
+    docs = index_documents(read_table(spark, root, "user_profile"), read_table(spark, root, "profile_extra"))
+    return write_outbox(docs, outbox or default_store(spark, root, "outbox", "profile_index"))
+
+
 def column_null_counts(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, non-null and null counts, from one aggregate pass."""
     counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])

@@ -7,7 +7,7 @@ rather than one per day); Spark then reads them in parallel, one task per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,21 +71,34 @@ def read_lines(spark: SparkSession, path: str, keep_file: bool = False) -> DataF
     return df.select(*cols)
 
 
+def _archive_file(files: DataFrame) -> Column:
+    """Name of the archive file that a row comes from."""
+    below = F.regexp_extract(F.col("_metadata.file_path"), r"archive_day=[^/]+/(.*)$", 1)
+    return F.col("file_name").cast("string") if "file_name" in files.columns else below
+
+
+def archive_files(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """``file_name`` of every archive file of one day, files without lines among them; only the folder is read."""
+    files = spark.read.format("binaryFile").option("basePath", root).load(f"{root.rstrip('/')}/archive_day={day}")
+    return files.select(_archive_file(files).alias("file_name"))
+
+
 def read_archive(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Lines of a day-partitioned archive ``root/archive_day=YYYY-MM-DD/*.json.gz``.
 
     Gzip is decoded by the text source; ``archive_day`` comes from the folder
     (so a day filter prunes folders), ``file_name`` is the path below the root
     and ``line_no`` the 1-based line number within the file.  Line numbers come
-    from a window per file, which holds one (small) file per partition.
+    from a window per file, which holds one (small) file per partition.  With
+    ``day`` only that day's folder is listed and read.  Where each file has a folder of its
+    own, ``file_name=<name>``, that name is used.
     """
     reader = spark.read.option("lineSep", "\n")
     path = f"{root.rstrip('/')}/archive_day={day}" if day else root
     df = reader.option("basePath", root).text(path) if day else reader.text(root)
     if "archive_day" not in df.columns:
         df = df.withColumn("archive_day", F.lit(day).cast("date"))
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"archive_day=[^/]+/(.*)$", 1)
+    rel = _archive_file(df)
     with_pos = df.select(F.col("archive_day").cast("date").alias("archive_day"), rel.alias("file_name"),
                          F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
     w = Window.partitionBy("archive_day", "file_name").orderBy("_pos")

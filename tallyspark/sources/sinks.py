@@ -125,6 +125,12 @@ def write_report_bundle(reports: dict[str, DataFrame], folder: str) -> DataFrame
     return counts
 
 
+def read_report(spark: SparkSession, folder: str, report: str) -> DataFrame | None:
+    """A table of the current bundle under ``folder``: the newest that was written whole; None if there is none."""
+    run = latest_run(spark, folder)
+    return None if run is None else spark.read.parquet(f"{run}/{report}")
+
+
 def write_lines(lines: DataFrame, target: str, column: str = "line") -> DataFrame:
     """Write one text line per row as a new run of plain text files and return the lines read back."""
     run = run_folder(target)

@@ -2,13 +2,13 @@
 
 Each job reads its table folder as a file stream with a declared schema, so new
 files dropped next to the table (matching ``<name>*.parquet``) are picked up by
-later runs.  Micro-batch results are written by ``foreachBatch`` into a folder
-per batch id, one attempt folder per try: a batch replayed after a failure writes
-a new attempt and readers take the newest committed attempt of each batch, so
-the sink is exactly-once together with the checkpoint and nothing is deleted.  The token job keeps a state
-table versioned per batch (each version merges the previous one); the snapshot
-job reads the latest row per key across its batch folders.  Either way the final
-state equals the batch job over the whole input.
+later runs.  The token and snapshot jobs reduce each micro-batch to one row a key
+and write it as a segment of its own; whole runs of segments are merged into larger
+ones from time to time, so a batch costs what it brings and a reader opens few
+segments however many batches there were.  Every segment is written in attempt
+folders: a batch replayed after a failure writes a new attempt and readers take the
+newest committed one, so the sink is exactly-once together with the checkpoint and
+nothing is deleted.  The final state equals the batch job over the whole input.
 
 ``trigger(availableNow=True)`` processes what is there and stops; the same code
 runs continuously with a processing-time trigger.
@@ -16,6 +16,8 @@ runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,34 +43,58 @@ def _run(query, checkpoint: str, continuous: bool) -> None:
         handle.awaitTermination()
 
 
-def _attempt(folder: str, batch_id: int) -> str:
-    """A new folder for one attempt at a batch (a replayed batch writes a second attempt)."""
-    return run_folder(f"{folder}/batch_id={batch_id}", "attempt=")
+#: Segments that are merged into one of the next level.
+MERGED = 16
+
+
+def _segment(folder: str, level: int, number: int) -> str:
+    """Folder of what ``MERGED ** level`` batches brought, the ``number``-th of its level."""
+    return f"{folder}/batch_id={number}" if level == 0 else f"{folder}/merged={level}-{number}"
 
 
-def _batch_attempts(spark: SparkSession, folder: str, before: int | None = None) -> list[tuple[int, str]]:
-    """(batch id, newest committed attempt) per batch, in batch order."""
-    ids = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, folder) if n.startswith("batch_id="))
-    out = []
-    for batch_id in ids:
-        if before is not None and batch_id >= before:
-            continue
-        attempt = latest_run(spark, f"{folder}/batch_id={batch_id}", "attempt=")
-        if attempt is not None:
-            out.append((batch_id, attempt))
-    return out
+def _write_attempt(df: DataFrame, segment: str) -> None:
+    df.write.parquet(run_folder(segment, "attempt="))
 
 
-def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
-    attempts = _batch_attempts(spark, folder)
-    if not attempts:
-        return None
-    frames = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(b).cast("bigint"))
-              for b, path in attempts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _segments(spark: SparkSession, folder: str, level: int | None = None, number: int = 0) -> list[str]:
+    """Committed attempts that hold everything stored: few large segments and the small ones since the last merge.
+
+    With ``level`` and ``number`` only of the batches that this segment stands for.
+    """
+    names = set(list_children(spark, folder))
+    last = max((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), default=-1)
+
+    def held(level: int, number: int) -> list[str]:
+        if number * MERGED ** level > last:
+            return []
+        segment = _segment(folder, level, number)
+        attempt = latest_run(spark, segment, "attempt=") if segment.rsplit("/", 1)[1] in names else None
+        if attempt or level == 0:
+            return [attempt] if attempt else []
+        return [a for k in range(MERGED) for a in held(level - 1, number * MERGED + k)]
+
+    top = level
+    while top is None or level is None and MERGED ** top <= last:
+        top = 0 if top is None else top + 1
+    return held(top, number)
+
+
+def _store_batch(spark: SparkSession, folder: str, batch_id: int, rows: DataFrame, schema: str, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch's rows, reduced to one a key by ``latest``, and merge the runs of segments that it completes."""
+    _write_attempt(latest(rows), _segment(folder, 0, batch_id))
+    level, done = 1, batch_id + 1
+    while done % MERGED == 0:
+        done //= MERGED
+        parts = [a for k in range(MERGED) for a in _segments(spark, folder, level - 1, (done - 1) * MERGED + k)]
+        if parts:
+            _write_attempt(latest(spark.read.schema(schema).parquet(*parts)), _segment(folder, level, done - 1))
+        level += 1
+
+
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Everything stored, read by a single scan."""
+    parts = _segments(spark, folder)
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- device tokens
@@ -76,47 +102,33 @@ def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
 TOKEN_STATE_SCHEMA = "login_id string, device_token string, archive_day date, file_name string, line_no int"
 
 
-def _state_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Newest committed state version (of a batch below ``before`` when given)."""
-    attempts = _batch_attempts(spark, folder, before)
-    return attempts[-1][1] if attempts else None
+def _last_token(rows: DataFrame) -> DataFrame:
+    """The last token line per login, in archive order."""
+    row = F.struct("device_token", "archive_day", "file_name", "line_no")
+    return rows.groupBy("login_id").agg(F.max_by(row, F.struct("archive_day", "file_name", "line_no")).alias("t")).select("login_id", "t.*")
 
 
 def token_table(spark: SparkSession, store: str) -> DataFrame:
-    """Current token table: the newest state version without the deletion markers."""
-    path = _state_version(spark, f"{store}/state")
-    if path is None:
-        return spark.createDataFrame([], "login_id string, device_token string")
-    state = spark.read.schema(TOKEN_STATE_SCHEMA).parquet(path)
-    return state.filter(F.col("device_token") != "").select("login_id", "device_token")
+    """Current token table: the last line per login without the deletion markers."""
+    last = _last_token(_stored(spark, f"{store}/state", TOKEN_STATE_SCHEMA))
+    return last.filter(F.col("device_token") != "").select("login_id", "device_token")
 
 
 def stream_tokens(spark: SparkSession, source: str, store: str, files_per_batch: int | None = 1,
                   continuous: bool = False) -> DataFrame:
     """Keep the push-token table current as archive files arrive under ``source``.
 
-    Every micro-batch parses its lines, quarantines unreadable ones and upserts
-    the last token line per user into the state table: the newer line (in
-    archive order) wins, and an empty token stays as a deletion marker so an
-    older line arriving later cannot bring the user back.  Each batch writes a
-    new state version ``state/batch_id=N`` from version N-1; a replayed batch
-    writes another attempt of the same version, and the table a reader sees is
-    always a complete, committed version.
+    Every micro-batch parses its lines, quarantines unreadable ones and stores the
+    last token line of each of its users.  The newer line (in archive order) wins, and an
+    empty token stays as a deletion marker so an older line arriving later cannot bring
+    the user back.  The table of all users is never rewritten for a batch.
     """
-    order = F.struct("archive_day", "file_name", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_archive(batch).persist()
-        parsed.filter("rejected").select("archive_day", "file_name", "line_no", "line").write.parquet(
-            _attempt(f"{store}/quarantine", batch_id))
+        _write_attempt(parsed.filter("rejected").select("archive_day", "file_name", "line_no", "line"), f"{store}/quarantine/batch_id={batch_id}")
         rows = parsed.filter(~F.col("rejected") & F.col("login_id").isNotNull() & F.col("device_token").isNotNull())
-        changes = rows.select("login_id", "device_token", "archive_day", "file_name", "line_no")
-        previous = _state_version(spark, f"{store}/state", before=batch_id)
-        if previous is not None:
-            changes = changes.unionByName(spark.read.schema(TOKEN_STATE_SCHEMA).parquet(previous))
-        state = changes.groupBy("login_id").agg(F.max_by(F.struct("device_token", "archive_day", "file_name", "line_no"),
-                                                         order).alias("t")).select("login_id", "t.*")
-        state.write.parquet(_attempt(f"{store}/state", batch_id))
+        _store_batch(spark, f"{store}/state", batch_id, rows, TOKEN_STATE_SCHEMA, _last_token)
         parsed.unpersist()
 
     stream = _file_stream(spark, source, "event_archive", files_per_batch)
@@ -139,15 +151,16 @@ SNAPSHOT_SCHEMA = (
 )
 
 
+def _last_snapshot(rows: DataFrame) -> DataFrame:
+    """The latest capture per instance and window."""
+    keys = ["service", "host", "window_start"]
+    rest = F.struct("window_end", "captured_at", "capture_id", "request_count", "total_time", "mean_time", "error_count")
+    return rows.groupBy(*keys).agg(F.max_by(rest, F.struct("captured_at", "capture_id")).alias("s")).select(*keys, "s.*")
+
+
 def snapshot_table(spark: SparkSession, store: str) -> DataFrame:
     """Latest request snapshot per (service, host, window) across stored batches."""
-    updates = _batches(spark, f"{store}/updates", SNAPSHOT_SCHEMA)
-    if updates is None:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
-    latest = updates.groupBy("service", "host", "window_start").agg(
-        F.max_by(F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in ("service", "host", "window_start")]),
-                 F.struct("captured_at", "capture_id")).alias("s"))
-    return latest.select("service", "host", "window_start", "s.*").select(*SNAPSHOT_COLUMNS)
+    return _last_snapshot(_stored(spark, f"{store}/updates", SNAPSHOT_SCHEMA)).select(*SNAPSHOT_COLUMNS)
 
 
 def stream_snapshots(spark: SparkSession, source: str, store: str, window: str = "1 hour",
@@ -166,12 +179,10 @@ def stream_snapshots(spark: SparkSession, source: str, store: str, window: str =
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("service", "host", F.window("event_ts", window).alias("w")).agg(
-            F.max_by(F.struct("captured_at", "capture_id", "request_count", "total_time", "mean_time", "error_count"),
-                     F.struct("captured_at", "capture_id")).alias("s"))
-        latest.select("service", "host", F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), epoch).alias("window_start"),
-                      F.timestamp_add("MICROSECOND", F.unix_micros("w.end"), epoch).alias("window_end"), "s.*").write.parquet(
-            _attempt(f"{store}/updates", batch_id))
+        rows = batch.withColumn("w", F.window("event_ts", window)).withColumns({
+            "window_start": F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), epoch),
+            "window_end": F.timestamp_add("MICROSECOND", F.unix_micros("w.end"), epoch)})
+        _store_batch(spark, f"{store}/updates", batch_id, rows, SNAPSHOT_SCHEMA, _last_snapshot)
 
     _run(rolled.writeStream.foreachBatch(handle), f"{store}/checkpoint", continuous)
     return snapshot_table(spark, store)
@@ -185,6 +196,10 @@ def stream_metric_snapshots(spark: SparkSession, root: str, store: str | None =
 # ---------------------------------------------------------------- scan pairs
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_pairs(spark: SparkSession, source: str, store: str, files_per_batch: int | None = 1,
                  continuous: bool = False) -> DataFrame:
     """Emit each (login_id, facility_code) pair once across batches and restarts.
@@ -192,12 +207,18 @@ def stream_pairs(spark: SparkSession, source: str, store: str, files_per_batch:
     Seen pairs are streaming de-duplication state kept in the checkpoint; the
     file sink's commit log makes the emitted files exactly-once.  Without a
     watermark the state grows with the number of distinct pairs, which is the
-    ledger's own size.
+    ledger's own size, so it is kept by RocksDB on the executors' disks instead of in
+    their heaps.  A checkpoint begun with another state store goes on with that.
     """
     stream = _file_stream(spark, source, "scan_ledger", files_per_batch)
     pairs = stream.select("login_id", "facility_code").dropDuplicates(["login_id", "facility_code"])
-    _run(pairs.writeStream.format("parquet").option("path", f"{store}/pairs").outputMode("append"),
-         f"{store}/checkpoint", continuous)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        _run(pairs.writeStream.format("parquet").option("path", f"{store}/pairs").outputMode("append"),
+             f"{store}/checkpoint", continuous)
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     if not path_exists(spark, f"{store}/pairs"):
         return spark.createDataFrame([], SCHEMAS["scan_ledger"])
     return spark.read.schema(SCHEMAS["scan_ledger"]).parquet(f"{store}/pairs")

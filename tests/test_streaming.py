@@ -74,3 +74,30 @@ def test_snapshot_stream_restart_repeats_no_window(spark, root, tmp_path):
     second = J.stream_snapshots(spark, src, store)
     assert sorted(map(tuple, second.collect())) == first
     assert second.count() == second.select("service", "host", "window_start").distinct().count()
+
+
+def test_many_batches_are_read_as_few_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "MERGED", 3)
+    folder, last = str(tmp_path / "state"), {}
+    schema, plans = J.TOKEN_STATE_SCHEMA, []
+    for batch in range(20):
+        rows = [(f"u{(batch * 7 + k) % 11}", f"t{batch}-{k}", None, f"f{batch:02}", k) for k in range(3)]
+        last.update({r[0]: r[1] for r in rows})
+        if batch != 4:  # a batch without a segment of its own
+            J._store_batch(spark, folder, batch, spark.createDataFrame(rows, schema), schema, J._last_token)
+        else:
+            last = {r.login_id: r.device_token for r in J._last_token(J._stored(spark, folder, schema)).collect()}
+        assert {r.login_id: r.device_token for r in J._last_token(J._stored(spark, folder, schema)).collect()} == last
+        plans.append(len(J._stored(spark, folder, schema)._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+    assert len(J._segments(spark, folder)) <= 6 and len(set(plans)) == 1
+    # A replayed batch writes its rows again and changes nothing.
+    J._store_batch(spark, folder, 19, spark.createDataFrame(rows, schema), schema, J._last_token)
+    assert {r.login_id: r.device_token for r in J._last_token(J._stored(spark, folder, schema)).collect()} == last
+
+
+def test_seen_pairs_are_kept_by_rocksdb(spark, root, tmp_path):
+    store = tmp_path / "store"
+    before = spark.conf.get(J.STATE_STORE, None)
+    J.stream_new_pairs(spark, root, str(store))
+    assert spark.conf.get(J.STATE_STORE, None) == before
+    assert any(f.suffix == ".zip" for f in (store / "checkpoint" / "state").rglob("*"))  # RocksDB's snapshots
