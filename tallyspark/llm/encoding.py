@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 # A word with nothing after it but sentence punctuation; both parts are encoded on their own.
 _PUNCTUATED = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 
@@ -38,7 +37,7 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a punctuated word is put together from its parts."""
@@ -62,16 +61,16 @@ class TextEncoder:
             if len(self._words) > self._max_words:
                 self._words = {"": b""}
             words = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + 500]]
-            self._learn({w for text in words for w in text if w not in self._words})
+            self._learn(set().union(*words).difference(self._words))
             known = self._words.__getitem__
             out += [b"".join(map(known, w)) for w in words]
         return out
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The worker process's encoder for a tokenizer file."""
-    return TextEncoder(path)
+def text_encoder(path: str, max_words: int = 400_000) -> TextEncoder:
+    """The worker process's encoder for a tokenizer file; it keeps its words, some 600 bytes for each of ``max_words``."""
+    return TextEncoder(path, max_words)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

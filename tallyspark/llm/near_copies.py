@@ -262,13 +262,15 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     ids = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
     extra = stored(ids.filter("doc_id != class_id or n > 1").select(
         F.col("doc_id").alias("extra_id"), (F.col("doc_id") == F.col("class_id")).alias("first")), "extra")
-    kept = documents.join(small(extra.filter("not first")), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    later = small(extra.filter("not first"))
+    kept = documents.join(later, documents["doc_id"] == later["extra_id"], "left_anti")
     repeated = extra.filter("first")
     if repeated.isEmpty():
         return kept
     repeated = small(repeated)
-    once = kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_anti").unionByName(once)
+    same = kept["doc_id"] == repeated["extra_id"]
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

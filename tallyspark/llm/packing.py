@@ -59,11 +59,11 @@ def _curve_keys(ids: list[np.ndarray], table: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.clip((unit + 1) * (1 << (BITS - 1)), 0, (1 << BITS) - 1).astype(np.int64), BITS)
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, seed: int = 7) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, seed: int = 7, max_words: int = 400_000) -> DataFrame:
     """``doc_id``, the ids of the text followed by ``end_id``, their number and the document's curve position."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, max_words)
         size = max(encoder.vocabulary, end_id + 1)
         # Random directions of the tokens: summing them projects the hashed bag of tokens.
         table = np.random.default_rng(seed).standard_normal((size, DIMENSIONS)).astype(np.float32)
@@ -133,7 +133,7 @@ class _Packer:
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, max_words: int = 400_000) -> DataFrame:
     """Training sequences of at most ``capacity`` ids that hold every id of every document exactly once.
 
     One row per piece: ``doc_id``, ``start`` (ids of the document before the
@@ -146,9 +146,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     A null or empty text is its end id alone.  Repeated rows, equal or null
     ``doc_id`` are packed row by row.  Other columns are ignored; an empty table
     gives no rows.  Copies lie at one place of the curve and are spread over
-    partitions by a hash of their id.
+    partitions by a hash of their id.  Workers remember the ids of about ``max_words``
+    words, which costs memory (some 600 bytes each) and saves time.
     """
-    encoded = stored(encode_documents(documents, tokenizer, end_id), "encoded")
+    encoded = stored(encode_documents(documents, tokenizer, end_id, max_words=max_words), "encoded")
     width = "<u2" if max(text_encoder(tokenizer).vocabulary, end_id + 1) <= 1 << 16 else "<u4"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

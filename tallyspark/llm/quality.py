@@ -122,8 +122,8 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     key = lambda prefix="": F.xxhash64(F.col(prefix + "source"), F.col(prefix + "text").cast("string"))
     rows = stored(_measured(documents).select("row.source", "m.*", key("row.").alias("rejected")), "measures")
     judged = _with_hosts(rows).filter(~_kept(F.col("trusted")))
-    rejected = stored(judged.select("rejected").distinct(), "rejected")
-    return documents.join(small(rejected), key() == F.col("rejected"), "left_anti")
+    rejected = small(stored(judged.select("rejected").distinct(), "rejected"))
+    return documents.join(rejected, key() == rejected["rejected"], "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

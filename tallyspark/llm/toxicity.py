@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,7 +48,7 @@ def _features(word: str) -> list[int]:
 def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all sentences end to end, features per sentence and sentences per document."""
     known: dict[str, list[int]] = {}
-    features, per_sentence, per_document = [], [], []
+    features, per_sentence, per_document = array("I"), array("I"), array("I")
     for text in texts:
         sentences = 0
         for sentence in SENTENCE.findall(text.lower()):
@@ -57,46 +58,66 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                     known[word] = _features(word)
                 found.update(known[word])
             if found:
-                features += sorted(found)
+                features.extend(sorted(found))
                 per_sentence.append(len(found))
                 sentences += 1
         per_document.append(sentences)
-    return np.array(features, dtype=np.int64), np.array(per_sentence, dtype=np.int64), np.array(per_document, dtype=np.int64)
+    return tuple(np.frombuffer(x, dtype=np.uint32) if x else np.zeros(0, np.uint32) for x in (features, per_sentence, per_document))
 
 
-def fit_sentences(texts: list[str], toxic: list[int]) -> dict[int, float]:
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes, dtype=np.int64) - sizes
+
+
+def fit_sentences(texts: list[str], toxic: list[int], block: int = 1_000_000) -> dict[int, float]:
     """Feature weights that maximise the documents' likelihood under noisy-or, with an L1 penalty.
 
     Full-batch ascent with one adaptive step size per feature.  Sentences that add
     nothing yet take part in the slope, else none could become telling.  Without
-    toxic documents no feature has support and all weights are zero.
+    toxic documents no feature has support and all weights are zero.  Documents are
+    gone through in blocks of about ``block`` features, which bounds the memory needed.
     """
     features, per_sentence, per_document = _bags(texts)
     y = np.array(toxic, dtype=np.float64)[per_document > 0]
     per_document = per_document[per_document > 0]
     if not len(y):
         return {}
-    names, f = np.unique(features, return_inverse=True)
-    document = np.repeat(np.repeat(np.arange(len(y)), per_document), per_sentence)
-    in_toxic = y[document] == 1
-    pairs = np.unique(document[in_toxic] * len(names) + f[in_toxic])
-    supported = np.bincount(pairs % len(names), minlength=len(names)) >= SUPPORT
-    sentence_starts = np.cumsum(per_sentence) - per_sentence
-    document_starts = np.cumsum(per_document) - per_document
-    weights, squares, penalty = np.zeros(len(names)), np.full(len(names), 1e-8), 0.001 * y.sum()
+    support = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    ends = np.cumsum(np.add.reduceat(per_sentence, _starts(per_document)), dtype=np.int64)
+    for end, start in zip(ends[y == 1], np.concatenate([[0], ends[:-1]])[y == 1]):
+        support[np.unique(features[start:end])] += 1
+    names = np.flatnonzero(support >= SUPPORT)
+    # Features without support keep a weight of zero, so they, and sentences and documents with no others, can go.
+    kept = support[features] >= SUPPORT
+    f = np.searchsorted(names, features[kept]).astype(np.int32)
+    penalty = 0.001 * y.sum()
+    per_sentence = np.add.reduceat(kept, _starts(per_sentence), dtype=np.int64)
+    per_document = np.add.reduceat(per_sentence > 0, _starts(per_document), dtype=np.int64)
+    y, per_document, per_sentence = y[per_document > 0], per_document[per_document > 0], per_sentence[per_sentence > 0]
+    if not len(y):
+        return {}
+    ends = np.cumsum(np.add.reduceat(per_sentence, _starts(per_document)))
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(block, ends[-1], block)), len(y)))
+    weights, squares = np.zeros(len(names)), np.full(len(names), 1e-8)
     for _ in range(ROUNDS):
-        z = INTERCEPT + np.maximum(np.add.reduceat(weights[f], sentence_starts), 0)
-        sentences = np.minimum(-np.logaddexp(0, z) - CLEAN, 0)
-        clean = math.log1p(-BASE_RATE) + np.add.reduceat(sentences, document_starts)  # log of (1 - b) * prod(1 - p)
-        p = np.clip(-np.expm1(clean), 1e-9, 1 - 1e-12)
-        slope = np.repeat(np.where(y == 1, (1 - p) / p, -1.0), per_document) / (1 + np.exp(-z))
-        gradient = np.bincount(f, weights=np.repeat(slope, per_sentence), minlength=len(names)) * supported
+        gradient, document, sentence, feature = np.zeros(len(names)), 0, 0, 0
+        for cut in cuts[cuts > 0]:
+            documents = per_document[document:cut]
+            sentences = per_sentence[sentence:sentence + documents.sum()]
+            own = f[feature:feature + sentences.sum()]
+            z = INTERCEPT + np.maximum(np.add.reduceat(weights[own], _starts(sentences)), 0)
+            clean = np.minimum(-np.logaddexp(0, z) - CLEAN, 0)
+            clean = math.log1p(-BASE_RATE) + np.add.reduceat(clean, _starts(documents))  # log of (1 - b) * prod(1 - p)
+            p = np.clip(-np.expm1(clean), 1e-9, 1 - 1e-12)
+            slope = np.repeat(np.where(y[document:cut] == 1, (1 - p) / p, -1.0), documents) / (1 + np.exp(-z))
+            gradient += np.bincount(own, weights=np.repeat(slope, sentences), minlength=len(names))
+            document, sentence, feature = cut, sentence + len(sentences), feature + len(own)
         squares += gradient ** 2
         step = 0.5 / np.sqrt(squares)
         weights += step * gradient
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
-    kept = weights != 0
-    return dict(zip(names[kept].tolist(), weights[kept].tolist()))
+    found = weights != 0
+    return dict(zip(names[found].tolist(), weights[found].tolist()))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 3000) -> dict[int, float]:
@@ -108,7 +129,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 300
     known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("labelled"), "toxic")
     pick = lambda toxic, n: known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("labelled"), "labelled").limit(n)
     chosen = pick(1, per_label).unionByName(pick(0, 2 * per_label)).dropDuplicates(["labelled"])
-    rows = documents.join(chosen, F.col("doc_id") == F.col("labelled")).select(
+    texts = documents.select("doc_id", "text")
+    rows = texts.join(chosen, F.col("doc_id") == F.col("labelled")).select(
         "doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).dropna()
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +146,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 300
 class _Scorer:
     """Scores texts with a fitted model; remembers the weights of the words it has met."""
 
-    def __init__(self, model: dict[int, float], max_words: int = 500_000):
+    def __init__(self, model: dict[int, float], max_words: int = 200_000):
         self.model, self.max_words, self.words = model, max_words, {}
 
     def sentence(self, sentence: str) -> float:

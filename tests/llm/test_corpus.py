@@ -315,3 +315,18 @@ def test_search_equals_brute_force(documents, empty, rows, monkeypatch):
         want = sorted(scores)[:5]
         assert [s for _, s in got.get(i, [])] == pytest.approx([-s for s, _ in want], abs=2e-3)
     assert search.search(queries, empty).count() == 0 == search.search(queries.limit(0), documents).count()
+
+
+def test_filters_keep_columns_named_like_their_own(spark, rows):
+    # Made-up insults mark the toxic documents; the extra columns clash with names that the filters use.
+    texts = [prose(i, 60) + (". you nitwit" if i % 4 == 0 else "") for i in range(40)] + [prose(7, 60), None]
+    made = [(i if t else None, t, "host", i, "x", 1, "y", 2, None) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(made, "doc_id bigint, text string, source string, toxic int, labelled string, rejected int, extra_id string, "
+                                        "first int, toxicity double")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id bigint, toxic int")
+    good = quality.keep_good_documents(table)
+    assert good.columns == table.columns and {r.toxic for r in good.collect()} == set(range(41))  # the null text has no words
+    clean = toxicity.drop_toxic_documents(table, labels)
+    assert clean.columns == table.columns and {r.toxic for r in clean.collect()} == {i for i in range(42) if i % 4 or i == 40}
+    unique = near_copies.drop_near_copies(table)
+    assert unique.columns == table.columns and {r.toxic for r in unique.collect()} == {i for i in range(42) if i != 40}
