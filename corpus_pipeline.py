@@ -34,8 +34,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences of 4096 token ids, like documents together."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    """Pieces of training sequences of 4096 token ids, like documents together.
+
+    Python workers outlive the stage and would keep what they remember, so they remember fewer words here.
+    """
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2, max_words=100_000)
 
 
 STAGES = [("quality rules", quality), ("toxicity", toxicity), ("near copies", near_copies), ("packing", packing)]
