@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.sources.sinks import staged
+
 
 def project_columns(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
                     casts: dict[str, str] | None = None, derive: dict[str, Column] | None = None,
@@ -69,10 +71,13 @@ def fill_mean(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fill_by_group(df: DataFrame, column: str, by: list[str], how: str = "mean") -> DataFrame:
-    """Replace nulls with the group's mean or exact median of the column."""
+    """Replace nulls with the group's mean or exact median of the column.
+
+    The fills are stored first, so that rows are not shuffled to meet a small table.
+    """
     stat = F.avg(column) if how == "mean" else F.median(column)
     fills = df.filter(F.col(column).isNotNull()).groupBy(*by).agg(stat.alias("__fill"))
-    joined = df.join(fills, by, "left")
+    joined = df.join(staged(fills, "fills"), by, "left")
     return joined.withColumn(column, F.coalesce(F.col(column).cast("double"), F.col("__fill"))).drop("__fill")
 
 

@@ -194,7 +194,11 @@ def hexbin(df: DataFrame, x: str, y: str, gridsize: int = 20, by=None) -> DataFr
     ny = float(max(1, round(gridsize / math.sqrt(3))))
     ext = rows.groupBy(*keys).agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
                                   F.min("y").alias("y0"), F.max("y").alias("y1"))
-    joined = rows.join(ext, keys, "inner")
+    if by is None:
+        span = ext.select(F.struct("x0", "x1", "y0", "y1")).scalar()
+        joined = rows.withColumns({c: span[c] for c in ("x0", "x1", "y0", "y1")})
+    else:
+        joined = rows.join(ext, keys, "inner")
     sx = F.when(F.col("x1") > F.col("x0"), (F.col("x1") - F.col("x0")) / F.lit(nx)).otherwise(F.lit(1.0))
     sy = F.when(F.col("y1") > F.col("y0"), (F.col("y1") - F.col("y0")) / F.lit(ny)).otherwise(F.lit(1.0))
     scaled = joined.select(*keys, "x0", "y0", sx.alias("sx"), sy.alias("sy"),

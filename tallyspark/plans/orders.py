@@ -14,6 +14,7 @@ from tallyspark.functions.dates import weekday
 from tallyspark.operators import relational, stats
 from tallyspark.plans.analytics import order_amounts
 from tallyspark.sources.files import parse_columns
+from tallyspark.sources.sinks import staged
 from tallyspark.sources.tables import read_table
 
 
@@ -39,6 +40,7 @@ def capped_order_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Order amounts with values above their type's upper whisker capped at the whisker."""
     orders = order_amounts(spark, root).select("id", "specific_type", "amount")
     box = stats.box_stats(orders, "amount", "specific_type").select("specific_type", "whisker_high")
+    box = staged(box, "whiskers")  # a few rows: the orders stay where they are
     joined = orders.join(box, "specific_type", "left")
     capped = relational.conditional_update(joined.withColumn("capped", F.col("amount")), "capped",
                                            F.col("amount") > F.col("whisker_high"), F.col("whisker_high"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.session import default_store
-from tallyspark.sources.sinks import write_outbox, write_version
+from tallyspark.sources.sinks import staged, write_outbox, write_version
 from tallyspark.sources.tables import PROFILE_FIELDS, read_table
 
 # Document field name of each profile column, in document order.
@@ -126,9 +126,8 @@ def profile_completeness(spark: SparkSession, root: str, thresh: int = 8) -> Dat
 def fill_years(merged: DataFrame) -> DataFrame:
     """Unknown entrance years take the most common known year of the same school.
 
-    The per-school fill table has one row per school; adaptive execution
-    broadcasts it, so the large, school-skewed profile side is never shuffled by
-    school.
+    The per-school fill table has one row per school and is stored first, so the
+    large, school-skewed profile side is not shuffled by school to meet it.
     """
     trimmed = F.trim(F.col("entrance_year"))
     rows = merged.select("login_id", "school_name", F.when(trimmed.rlike("^[0-9]{4}$"), trimmed).alias("year"))
@@ -136,7 +135,7 @@ def fill_years(merged: DataFrame) -> DataFrame:
         "school_name", "year").agg(F.count(F.lit(1)).alias("n"))
     fill = counts.groupBy("school_name").agg(
         F.min_by("year", F.struct(-F.col("n"), F.col("year"))).alias("fill_year"))
-    joined = rows.join(fill, "school_name", "left")
+    joined = rows.join(staged(fill, "entrance-years"), "school_name", "left")
     filled = F.col("year").isNull() & F.col("fill_year").isNotNull()
     return joined.select("login_id", "school_name", F.coalesce("year", "fill_year").alias("entrance_year"),
                          filled.alias("filled"))

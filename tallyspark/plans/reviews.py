@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import evaluation, stats, text
 from tallyspark.operators.features import split_by_key
 from tallyspark.session import default_store
-from tallyspark.sources.sinks import write_outbox
+from tallyspark.sources.sinks import staged, write_outbox
 from tallyspark.sources.tables import read_table
 
 
@@ -43,10 +43,15 @@ def review_corpus_stats(spark: SparkSession, root: str) -> DataFrame:
         F.when((n > 0) & (F.col("vocabulary") > 0), F.col("nonzeros") / (n * F.col("vocabulary"))).alias("density"))
 
 
+def _stored_bag(docs: DataFrame) -> DataFrame:
+    """Term counts of the reviews, stored: the models read them several times and the texts once."""
+    return staged(text.bag_of_words(docs, "order_no", "review_text"), "review-terms")
+
+
 def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed TF-IDF weights per review and term, normalised per review."""
     docs = reviews(spark, root)
-    bag = text.bag_of_words(docs, "order_no", "review_text")
+    bag = _stored_bag(docs)
     n = docs.select(F.count(F.lit(1))).scalar()
     return text.tf_idf(bag, "order_no", text.idf_table(bag, "order_no", n))
 
@@ -77,8 +82,7 @@ def review_text_describe(spark: SparkSession, root: str) -> DataFrame:
 def review_naive_bayes(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes over review term counts, predicting the rating of each training review."""
     docs = reviews(spark, root, rated=True)
-    bag = text.bag_of_words(docs, "order_no", "review_text")
-    labels = docs.select("order_no", "rating")
+    bag, labels = _stored_bag(docs), staged(docs.select("order_no", "rating"), "review-ratings")
     model = text.fit_naive_bayes(bag, labels, "order_no", "rating", "count", alpha)
     pred = text.predict_naive_bayes(bag, labels, "order_no", "rating", model, "count", alpha)
     return labels.join(pred, "order_no", "inner").select("order_no", "rating", F.col("predicted").cast("int"))
@@ -90,13 +94,13 @@ def rating_classifier(docs: DataFrame, test_size: float = 0.3, seed: int = 101,
     Document frequencies, the vocabulary and class statistics come from training
     rows only; test terms outside the training vocabulary are ignored.
     """
-    split = split_by_key(docs, "order_no", test_size, seed)
-    train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test").drop("split")
-    train_bag = text.bag_of_words(train, "order_no", "review_text")
+    part = lambda rows, side: split_by_key(rows, "order_no", test_size, seed).filter(F.col("split") == side).drop("split")
+    bag, ratings = _stored_bag(docs), staged(docs.select("order_no", "rating"), "review-ratings")
+    train, test = part(ratings, "train"), part(ratings, "test")
+    train_bag = part(bag, "train")
     idf = text.idf_table(train_bag, "order_no", train.select(F.count(F.lit(1))).scalar())
     train_w = text.tf_idf(train_bag, "order_no", idf)
-    test_w = text.tf_idf(text.bag_of_words(test, "order_no", "review_text"), "order_no", idf)
+    test_w = text.tf_idf(part(bag, "test"), "order_no", idf)
     labels = train.select("order_no", "rating")
     model = text.fit_naive_bayes(train_w, labels, "order_no", "rating", "weight", alpha)
     pred = text.predict_naive_bayes(test_w, test.select("order_no"), "order_no", "rating", model, "weight", alpha)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.session import work_dir
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -91,6 +93,15 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, as a table in the shared work folder, and read back.
+
+    Use it for what is read more than once, and for small tables that large ones are
+    joined to: the planner then knows their size and sends them to the large table's rows.
+    """
+    return write_version(df, work_dir(df.sparkSession, "steps", name))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest committed version folder written by :func:`write_version`."""
     return latest_run(spark, folder, "v")
