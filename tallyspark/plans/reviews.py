@@ -53,7 +53,7 @@ def review_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     docs = reviews(spark, root)
     bag = _stored_bag(docs)
     n = docs.select(F.count(F.lit(1))).scalar()
-    return text.tf_idf(bag, "order_no", text.idf_table(bag, "order_no", n))
+    return text.tf_idf(bag, "order_no", staged(text.idf_table(bag, "order_no", n), "review-idf"))
 
 
 def review_length_profile(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
