@@ -18,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.scratch import stored
@@ -207,78 +208,95 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(size, n).T).view(kind).ravel()
 
 
-PLACES = "part int, asked boolean, keys binary, counts binary, texts binary, rows binary"
+#: Places of a block of texts in one part: first, for every block, its distinct keys (``learn``: they count as
+#: training), then, for those to be scored, the texts that have them.
+PLACES = "part int, asked boolean, block bigint, learn boolean, keys binary, counts binary, texts binary, rows binary"
+PLACE_TYPES = [pa.int32(), pa.bool_(), pa.int64(), pa.bool_(), *[pa.binary()] * 4]
 
 
-def _split_places(parts: int, asked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from rows and texts to the distinct keys of blocks of texts, by part; with their texts if ``asked``."""
+def _split_places(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from texts (``row``, ``text``, ``learn``, ``ask``) to the places of blocks of them, by part."""
     bounds = np.array([-(-(p << 16) // parts) << 40 for p in range(parts + 1)], dtype=np.uint64)
 
-    def block(rows: list[int], texts: list[str | None]) -> pa.RecordBatch:
+    def places(number: int, learn: bool, ask: bool, rows: list[int], texts: list[str | None]) -> pa.RecordBatch:
         keys, lengths = _places(texts)
-        if asked:
+        if ask:
             by = np.argsort(keys, kind="stable")
             keys, text = keys[by], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)[by]
         else:
             keys.sort()
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         keys, ends = keys[starts], np.append(starts, len(keys))
-        if asked:  # the texts of a key as steps from one to the next, which take less room
+        if ask:  # the texts of a key as steps from one to the next, which take less room
             first = text[starts]
             text[1:] -= text[:-1].copy()
             text[starts] = first
         counts, cuts, out = np.diff(ends).astype(np.uint32), np.searchsorted(keys, bounds), []
-        own = _pack(np.diff(np.array(rows, dtype=np.int64), prepend=0)) if asked else None
+        own = _pack(np.diff(np.array(rows, dtype=np.int64), prepend=0)) if ask else None
         for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if a < b:
-                out.append((part, asked, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]),
-                            _pack(text[ends[a]:ends[b]]) if asked else None, own))
-        types = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=[f.split()[0] for f in PLACES.split(", ")])
+                out.append((part, False, number if ask else None, learn, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]), None, None))
+                if ask:
+                    out.append((part, True, number, None, None, None, _pack(text[ends[a]:ends[b]]), own))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), PLACE_TYPES)], names=[f.split()[0] for f in PLACES.split(", ")])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, texts, size = [], [], 0
+        number, open_blocks = TaskContext.get().partitionId() << 32, {}
         for batch in batches:
-            for row, text in zip(batch.column(0), batch.column(1)):
+            for row, text, learn, ask in zip(*(batch.column(i) for i in range(4))):
+                # A block has texts of one kind, so that all its counts are training's or none.
+                kind = learn.as_py(), ask.as_py()
+                rows, texts, size = open_blocks.get(kind, ([], [], 0))
                 rows.append(row.as_py())
                 texts.append(text.as_py())
-                size += len(texts[-1] or "") + ORDER + 1
-                if size > BLOCK:
-                    yield block(rows, texts)
-                    rows, texts, size = [], [], 0
-        if rows:
-            yield block(rows, texts)
+                open_blocks[kind] = rows, texts, size + len(texts[-1] or "") + ORDER + 1
+                if open_blocks[kind][2] > BLOCK:
+                    yield places(number, *kind, *open_blocks.pop(kind)[:2])
+                    number += 1
+        for kind, (rows, texts, _) in open_blocks.items():
+            yield places(number, *kind, rows, texts)
+            number += 1
 
     return split
 
 
-def score_bytes(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Parts of the log10 probability (``score``) of each text of ``documents``, to be summed by its ``row``."""
-    pairs = count_pairs(training)
+def score_bytes(documents: DataFrame, training: DataFrame | None) -> DataFrame:
+    """Parts of the log10 probability (``score``) of each text of ``documents``, to be summed by its ``row``.
+
+    Learns from the texts with ``learn``, and from those of ``training`` if given.  Each
+    text is cut into places once.  A task keeps the compressed keys of its part, a byte or so for each place.
+    """
+    pairs = count_pairs(documents.filter("learn") if training is None else training)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = min(LEAST_PARTS + size // PART, 1 << 16)
-    seen = training.select(F.lit(0).cast("bigint").alias("row"), F.col("text").cast("string")).mapInArrow(_split_places(parts, False), PLACES)
-    asked = documents.select("row", "text").mapInArrow(_split_places(parts, True), PLACES)
+    texts = documents.select("row", "text", "learn", F.lit(True).alias("ask"))
+    if training is not None:
+        texts = texts.unionByName(training.select(
+            F.lit(0).cast("bigint").alias("row"), F.col("text").cast("string").alias("text"), F.lit(True).alias("learn"), F.lit(False).alias("ask")))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, model, keys, counts, waiting = None, None, [], [], 0
+        part, model, keys, counts, waiting, held = None, None, [], [], 0, {}
         for batch in batches:
             for i in range(batch.num_rows):
                 r = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 if r["part"] != part:
-                    part, model, keys, counts, waiting = r["part"], None, [], [], 0
-                own, n = np.cumsum(_unpack(r["keys"], np.uint64), dtype=np.uint64), _unpack(r["counts"], np.uint32)
+                    part, model, keys, counts, waiting, held = r["part"], None, [], [], 0, {}
                 if not r["asked"]:
-                    keys.append(own)
-                    counts.append(n)
-                    waiting += len(own)
-                    if waiting > max(BLOCK, len(keys[0])):
-                        merged = _merge(keys, counts)
-                        keys, counts, waiting = [merged[0]], [merged[1]], 0
+                    if r["block"] is not None:
+                        held[r["block"]] = r["keys"], r["counts"]
+                    if r["learn"]:
+                        keys.append(np.cumsum(_unpack(r["keys"], np.uint64), dtype=np.uint64))
+                        counts.append(_unpack(r["counts"], np.uint32))
+                        waiting += len(keys[-1])
+                        if waiting > max(BLOCK, len(keys[0])):
+                            merged = _merge(keys, counts)
+                            keys, counts, waiting = [merged[0]], [merged[1]], 0
                     continue
                 if model is None:
                     model = ByteModel.fit(*_merge(keys, counts), pairs)
                     keys, counts = [], []
+                packed = held.pop(r["block"])
+                own, n = np.cumsum(_unpack(packed[0], np.uint64), dtype=np.uint64), _unpack(packed[1], np.uint32)
                 rows, texts = np.cumsum(_unpack(r["rows"], np.int64)), np.cumsum(_unpack(r["texts"], np.uint32), dtype=np.int64)
                 starts = np.cumsum(n, dtype=np.int64) - n
                 texts -= np.repeat(np.append(0, texts[starts[1:] - 1]), n)
@@ -286,8 +304,8 @@ def score_bytes(documents: DataFrame, training: DataFrame) -> DataFrame:
                 there = sums != 0
                 yield pa.RecordBatch.from_arrays([pa.array(rows[there]), pa.array(sums[there])], names=["row", "score"])
 
-    places = seen.unionByName(asked).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "asked")
-    return places.mapInArrow(answer, "row bigint, score double")
+    places = texts.mapInArrow(_split_places(parts), PLACES)
+    return places.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "asked").mapInArrow(answer, "row bigint, score double")
 
 
 def _rare(words: DataFrame) -> int:
@@ -299,9 +317,11 @@ def _rare(words: DataFrame) -> int:
     return least
 
 
-def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, training: DataFrame | Column) -> DataFrame:
     """Code length of every document under models trained on the texts of ``training``.
 
+    ``training`` is a table, or a condition for those of ``documents`` to learn from; the latter takes less work.
+
     ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those that occur
     in training; ``train_tokens``; ``base_score``, the log10 probability under
     smoothed word frequencies; ``score``, that of all its bytes under the context
@@ -312,8 +332,11 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     Frequencies of frequent words travel to the tasks, at most ``WORDS_KEPT`` of
     them; rarer words meet theirs in a join.
     """
+    apart = None if isinstance(training, Column) else training
+    learn = F.coalesce(training, F.lit(False)) if apart is None else F.lit(False)
     documents = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
-                                        F.col("text").cast("string")), "texts")
+                                        F.col("text").cast("string"), learn.alias("learn")), "texts")
+    training = documents.filter("learn") if apart is None else apart
     words = stored(count_words(training), "words")
     ends = training.count()
     totals = words.agg(F.sum("n").alias("n"), F.count("word").alias("v")).first()
@@ -340,13 +363,13 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                     out.append((row, doc_id, b" %d" % row, tokens.total(), often, base))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), TYPES)], names=NAMES)
 
-    joined = documents.mapInArrow(look_up, SCHEMA).join(words, "word", "left")
+    joined = documents.select("row", "doc_id", "text").mapInArrow(look_up, SCHEMA).join(words, "word", "left")
     own, count, k = F.col("known").isNotNull(), F.coalesce("n", F.lit(0)), F.col("tokens")
     by_word = joined.select(
         "row", "doc_id", F.when(own, k).alias("n_tokens"),
         F.when(own, F.col("known")).when(count > 0, k).otherwise(0).alias("n_known"),
         F.when(own, F.col("frequency")).otherwise(k * F.log10(count + 0.1)).alias("frequency"))
-    sums = by_word.unionByName(score_bytes(documents, training), allowMissingColumns=True).groupBy("row").agg(
+    sums = by_word.unionByName(score_bytes(documents, apart), allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.sum("frequency").alias("frequency"), F.sum("score").alias("score"))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
@@ -363,5 +386,5 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents; a tenth of them, chosen by a checksum of the id, is held out of training."""
     documents = read_table(spark, root, "documents")
     held_out = held_out_fold(F.col("doc_id"), 10)
-    scored = score_documents(documents, documents.filter(~held_out))
+    scored = score_documents(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

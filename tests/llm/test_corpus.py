@@ -125,6 +125,10 @@ def test_language_model_base_is_exact_and_chances_sum_to_one(documents, empty, r
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in counts for w in ws), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in ws))
         assert r.score < 0
+    # Naming the training texts by a condition gives the same scores.
+    again = language_model.score_documents(documents, F.col("doc_id") % 5 != 0).collect()
+    assert {tuple(r)[:4] for r in again} == {tuple(r)[:4] for r in scored}
+    assert {r.doc_id: (r.base_score, r.score) for r in again} == {r.doc_id: pytest.approx((r.base_score, r.score)) for r in scored}
     # After any context, seen or not, the chances of all bytes sum to one.
     keys, _ = language_model._places([t for i, t, _ in rows if i % 5])
     model = language_model.ByteModel.fit(*language_model._merge([keys], [np.ones(len(keys))]), language_model.count_pairs(training))
