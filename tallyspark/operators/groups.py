@@ -1,4 +1,4 @@
-"""Python reducers over the rows of each key, one Arrow batch at a time."""
+"""Reducers over the rows of each key, one Arrow batch at a time."""
 
 from __future__ import annotations
 

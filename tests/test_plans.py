@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scans, and no cartesian products or row-at-a-time Python UDFs."""
+"""Physical plans: filters reach the scans, and no cartesian products or row-at-a-time UDFs."""
 
 from __future__ import annotations
 
