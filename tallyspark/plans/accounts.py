@@ -1,13 +1,17 @@
-"""Accounts over time: points still unspent and sessions of app use."""
+"""Accounts: points still unspent, sessions of app use and the export of all records held on them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import cents_to_yuan
-from tallyspark.plans.events import parse_archive
+from tallyspark.plans.campaigns import flatten_entrants
+from tallyspark.plans.events import PARSED_COLUMNS, parse_archive
 from tallyspark.plans.settlement import HOUSE_ACCOUNT
+from tallyspark.sources.sinks import staged
 from tallyspark.sources.tables import read_table
 
 
@@ -58,6 +62,50 @@ def app_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> Dat
     return join_sessions(join_sessions(spans, ["login_id", "day"], gap).drop("day"), ["login_id"], gap)
 
 
+#: Tables whose rows belong to an account, with the columns that name the account and the row's time.
+ACCOUNT_TABLES = {
+    "point_trace": ("login_id", "create_date"),
+    "order_v1": ("flow_number", "created_date"),
+    "user_discount": ("login_id", "issued_at"),
+    "user_discount_detail": ("login_id", "create_time"),
+    "trade_order": ("login_id", "create_date"),
+    "signin": ("login_id", "create_date"),
+    "user_profile": ("login_id", "updated_at"),
+    "profile_extra": ("login_id", "updated_at"),
+}
+
+
+def account_export(spark: SparkSession, root: str, logins: list[str] | None = None) -> DataFrame:
+    """Every record held on the accounts ``logins``, by default all registered ones, to answer requests for one's data.
+
+    One row per record, repeated ones included: the account, the ``source`` table,
+    when it occurred and the whole record as a JSON object, nulls written out.
+    Archived app events and leaderboard entries come parsed; an entry belongs to
+    the account by its phone number.  Ledger ids may end in ".0".  Each table is
+    filtered before its rows become JSON; the ids asked for are stored first, so
+    that the planner knows how many there are.
+    """
+    asked = read_table(spark, root, "user_profile").select("login_id") if logins is None else spark.createDataFrame(
+        [(i,) for i in logins], "login_id string")
+    asked = staged(asked.filter("login_id is not null").distinct(), "asked-accounts")
+
+    def held(source: str, rows: DataFrame, login, time, columns=("*",)) -> DataFrame:
+        found = rows.select(login.alias("login_id"), time.cast("timestamp_ntz").alias("occurred_at"), F.struct(*columns).alias("record"))
+        return found.join(asked, "login_id", "left_semi").select(
+            "login_id", F.lit(source).alias("source"), "occurred_at",
+            F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
+
+    events = parse_archive(read_table(spark, root, "event_archive")).filter(~F.col("rejected")).select(*PARSED_COLUMNS)
+    entries = flatten_entrants(read_table(spark, root, "captured_payloads"))
+    parts = [held(name, read_table(spark, root, name), F.col(login), F.col(time)) for name, (login, time) in ACCOUNT_TABLES.items()] + [
+        held("event_archive", events, F.col("login_id"), F.col("event_time")),
+        held("captured_payloads", entries, F.col("phone"), F.col("captured_at"),
+             [c for c in entries.columns if c != "captured_at"]),
+        held("scan_ledger", read_table(spark, root, "scan_ledger"), F.regexp_replace("login_id", r"\.0$", ""), F.lit(None)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 POINTS_LIABILITY_SQL = f"""
@@ -85,3 +133,20 @@ SELECT login_id, min(event_time) AS session_start, max(event_time) AS session_en
 
 
 APP_SESSIONS_SQL = _sessions_sql()
+
+
+def _held_records_sql() -> str:
+    from tallyspark.plans.campaigns import _ENTRANTS
+    from tallyspark.plans.events import EVENT_ARCHIVE_INGEST_SQL
+    tables = "".join(f"SELECT {login} AS login_id, '{name}' AS source, {time} AS occurred_at FROM {name}\nUNION ALL "
+                     for name, (login, time) in ACCOUNT_TABLES.items())
+    return f"""
+WITH r AS ({tables}SELECT login_id, 'event_archive', event_time FROM ({EVENT_ARCHIVE_INGEST_SQL}) e
+UNION ALL SELECT e.phone, 'captured_payloads', captured_at FROM ({_ENTRANTS}) x
+UNION ALL SELECT regexp_replace(login_id, '\\.0$', ''), 'scan_ledger', NULL FROM scan_ledger)
+SELECT login_id, source, occurred_at FROM r WHERE login_id IN (SELECT login_id FROM user_profile)
+"""
+
+
+#: The records of :func:`account_export` without their JSON.
+HELD_RECORDS_SQL = _held_records_sql()

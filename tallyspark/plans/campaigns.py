@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import SPAN_END, SPAN_START, day_range, in_days
+from tallyspark.functions.dates import SPAN_END, SPAN_START, date_between, day_range, in_days
+from tallyspark.functions.money import YUAN, net_spend_yuan
+from tallyspark.plans.settlement import HOUSE_ACCOUNT, campus_orders
 from tallyspark.session import default_store
 from tallyspark.sources.sinks import write_outbox, write_report_bundle
 from tallyspark.sources.tables import read_table
@@ -149,6 +151,42 @@ def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
     return phones.join(accounts, "phone_number", "left_semi")
 
 
+def spend_around_joining(joined: DataFrame, orders: DataFrame, weeks: int = 4) -> DataFrame:
+    """Orders of accounts in the ``weeks`` weeks before and after the day they joined, one row per week.
+
+    ``joined`` has ``login_id`` (once each) and ``joined``, a day; ``orders`` has
+    ``flow_number``, ``created_date`` and ``point``.  Week 1 holds the seven days
+    after the day of joining, week -1 the seven before it; the day itself is in none.
+    Every week has a row, and every account counts in each, with or without orders.
+    """
+    spent = orders.groupBy(F.col("flow_number").alias("login_id"), F.to_date("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("point").alias("point"))
+    apart = F.date_diff("day", "joined")
+    week = F.signum(apart).cast("int") * F.ceil(F.abs(apart) / 7).cast("int")
+    by_week = spent.join(joined, "login_id").filter((apart != 0) & (F.abs(apart) <= 7 * weeks)).groupBy(week.alias("week")).agg(
+        F.sum("orders").alias("orders"), net_spend_yuan(F.col("point")).alias("amount"))
+    numbers = [n for n in range(-weeks, weeks + 1) if n]
+    every = joined.agg(F.count(F.lit(1)).alias("accounts")).select(
+        F.explode(F.array(*map(F.lit, numbers))).alias("week"), "accounts")
+    amount = F.coalesce("amount", F.lit(0).cast(YUAN))
+    return every.join(by_week, "week", "left").select(
+        "week", "accounts", F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"), amount.alias("amount"),
+        F.when(F.col("accounts") > 0, amount.cast("double") / F.col("accounts")).alias("amount_per_account"))
+
+
+def campaign_spend_effect(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT) -> DataFrame:
+    """Campus spending per week before and after an account's first campaign order.
+
+    Only accounts whose four weeks on both sides lie within the range count, so
+    every week compares the same accounts.
+    """
+    first = read_table(spark, root, "trade_order").filter(F.col("specific_type") == CAMPAIGN).groupBy("login_id").agg(
+        F.to_date(F.min("create_date")).alias("joined"))
+    whole = first.filter((F.col("login_id") != excluded) & date_between(F.date_sub("joined", 28), start, end)
+                         & date_between(F.date_add("joined", 28), start, end))
+    return spend_around_joining(whole, campus_orders(read_table(spark, root, "order_v1"), start, end, excluded))
+
+
 # ---------------------------------------------------------------- the same results as DuckDB SQL
 
 CAMPAIGN_REDEMPTIONS_SQL = """
@@ -207,3 +245,22 @@ CAMPAIGN_AUDIENCE_SQL = """
 SELECT DISTINCT phone_number FROM order_v1
 WHERE phone_number IS NOT NULL AND phone_number IN (SELECT login_id FROM user_profile)
 """
+
+CAMPAIGN_SPEND_EFFECT_SQL = f"""
+WITH j AS (
+  SELECT login_id, CAST(min(create_date) AS DATE) AS joined FROM trade_order WHERE specific_type = 28 GROUP BY 1
+  HAVING login_id <> '{HOUSE_ACCOUNT}' AND joined - 28 >= DATE '2024-09-01' AND joined + 28 <= DATE '2024-12-31'
+), o AS (
+  SELECT flow_number AS login_id, CAST(created_date AS DATE) AS day, point FROM order_v1 WHERE specific_type = 4 AND type = 2
+), w AS (SELECT week FROM range(-4, 5) r(week) WHERE week <> 0),
+s AS (
+  SELECT week, count(*) AS orders, abs(sum(point)) AS cents FROM w, j JOIN o USING (login_id)
+  WHERE CASE WHEN week > 0 THEN day - joined BETWEEN 7 * week - 6 AND 7 * week
+             ELSE day - joined BETWEEN 7 * week AND 7 * week + 6 END
+  GROUP BY week
+)
+SELECT CAST(week AS INTEGER) AS week, n AS accounts, coalesce(orders, 0) AS orders,
+       CAST(coalesce(cents, 0) / 100 AS DECIMAL(18,2)) AS amount,
+       CASE WHEN n > 0 THEN coalesce(cents, 0) / 100 / n END AS amount_per_account
+FROM w LEFT JOIN s USING (week), (SELECT count(*) AS n FROM j)
+"""

@@ -306,7 +306,7 @@ def _clustered(spark: SparkSession, root: str, k: int, seed: int = 101, max_roun
     dims = emb.select(F.size("vec")).first()[0]
     start = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(emb.withColumn("features", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=float) for c in start.clusterCenters()])
-    assigned = _assign(emb, centres).checkpoint()
+    assigned = _assign(emb, centres)
     for _ in range(max_rounds):
         new = _centres(assigned, k, dims)
         empty = np.isnan(new).any(axis=1)
@@ -318,11 +318,10 @@ def _clustered(spark: SparkSession, root: str, k: int, seed: int = 101, max_roun
             for i, row in zip(np.where(empty)[0], picks):
                 new[i] = np.array(row.vec)
         centres = new
-        again = _assign(emb, new).checkpoint()
-        changed = again.join(assigned.select("vec_id", F.col("cluster").alias("old")), "vec_id").filter(
-            F.col("cluster") != F.col("old")).count()
-        assigned = again
-        if changed == 0 and not empty.any():
+        # Clusters follow from the centres alone, so a round stores nothing and compares each vector's two clusters in place.
+        moved = _assign(assigned.withColumnRenamed("cluster", "before"), new).filter("cluster <> before").limit(1).count()
+        assigned = _assign(emb, new)
+        if not moved and not empty.any():
             return rows, assigned
     raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")
 

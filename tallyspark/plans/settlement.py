@@ -77,15 +77,19 @@ def point_spend_by_day(points: DataFrame, start=SPAN_START, end=SPAN_END, exclud
     )
 
 
-def order_summary_by_day(orders: DataFrame, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT) -> DataFrame:
-    """Campus purchase orders per day: count and ``abs(sum(point)) / 100``."""
-    rows = orders.filter(
+def campus_orders(orders: DataFrame, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT) -> DataFrame:
+    """Campus purchase orders of a range of days, without the excluded payer and rows that name none."""
+    return orders.filter(
         (F.col("specific_type") == CAMPUS_PURCHASE)
         & (F.col("type") == SPEND)
         & _excluded("flow_number", excluded)
         & in_days("created_date", start, end)
     )
-    return rows.groupBy(F.to_date("created_date").alias("day")).agg(
+
+
+def order_summary_by_day(orders: DataFrame, start=SPAN_START, end=SPAN_END, excluded=HOUSE_ACCOUNT) -> DataFrame:
+    """Campus purchase orders per day: count and ``abs(sum(point)) / 100``."""
+    return campus_orders(orders, start, end, excluded).groupBy(F.to_date("created_date").alias("day")).agg(
         F.count(F.lit(1)).alias("order_count"),
         net_spend_yuan(F.col("point")).alias("order_amount"),
     )
