@@ -55,7 +55,8 @@ def test_word_memory_changes_no_ids(rows):
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    texts = [t for _, t, _ in rows] + ["It's 'S DON'T 12th, U.S.A. co-op?! É́a"]
+    texts = [t for _, t, _ in rows] + ["It's 'S DON'T 12th, U.S.A. co-op?! É́a",
+                                      "ÀÉÎÕÜ çñß, Straße!? ÿ÷× Œuvre** naïve'l <|endoftext|> e\u0301t\u00e9. \u0130I \u03a3\u03a3", "\u00df" * 300 + "x..."]
     want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     for limit in (5, 400_000):
         encoder = TextEncoder(path, limit)
