@@ -107,12 +107,17 @@ def school_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def school_sku_rating_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """Mean rating with schools as rows and products as columns (one column per rated SKU)."""
+    """Mean rating per school and product: a row per school with a map from each of its rated products, in order.
+
+    A map holds any number of products, where columns would end at Spark's limit for a pivot.
+    """
     rated = read_table(spark, root, "trade_order").filter(
         F.col("rating").isNotNull() & F.col("sku_no").isNotNull() & F.col("login_id").isNotNull())
     profiles = read_table(spark, root, "user_profile").select("login_id", "school_name")
     joined = rated.join(profiles, "login_id", "left")
-    return joined.groupBy("school_name").pivot("sku_no").agg(F.avg("rating"))
+    means = joined.groupBy("school_name", "sku_no").agg(F.avg("rating").alias("mean"))
+    entries = F.sort_array(F.collect_list(F.struct("sku_no", "mean")))
+    return means.groupBy("school_name").agg(F.map_from_entries(entries).alias("ratings"))
 
 
 def daily_metric_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -125,11 +125,12 @@ def test_hexbin_counts_every_point(spark, root):
     assert total == spark.read.parquet(root + "/order_v1.parquet").count()
 
 
-def test_school_pivot_has_a_column_per_rated_sku(spark, root):
+def test_school_pivot_holds_the_mean_of_every_rated_sku(spark, root, duck):
     pivot = A.school_sku_rating_pivot(spark, root)
-    skus = {r.sku_no for r in spark.read.parquet(root + "/trade_order.parquet")
-            .filter(F.col("rating").isNotNull() & F.col("sku_no").isNotNull()).select("sku_no").distinct().collect()}
-    assert set(pivot.columns) == {"school_name"} | skus
+    assert pivot.groupBy("school_name").count().filter("count > 1").count() == 0
+    assert_matches_sql(pivot.select("school_name", F.explode("ratings").alias("sku_no", "mean")), duck, """
+        SELECT school_name, sku_no, avg(rating) AS mean FROM trade_order LEFT JOIN user_profile USING (login_id)
+        WHERE rating IS NOT NULL AND sku_no IS NOT NULL AND login_id IS NOT NULL GROUP BY 1, 2""")
 
 
 def test_sample_is_repeatable_and_nested(spark, root):
