@@ -139,6 +139,15 @@ def test_kmeans_is_a_fixed_point(spark, root):
         assert d[r.cluster] <= d.min() + 1e-9
 
 
+def test_kmeans_needs_few_rounds_of_its_own(spark, root, monkeypatch):
+    rounds = []
+    own = MD._centres
+    monkeypatch.setattr(MD, "_centres", lambda *args: rounds.append(1) or own(*args))
+    _, assigned = MD._clustered(spark, root, 10)
+    assert len(rounds) <= 2
+    assert "lambda" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pca_matches_numpy(spark, root):
     data = spark.read.parquet(root + "/embeddings.parquet").selectExpr(
         "vec_id", "cast(embedding as array<double>) as vec").orderBy("vec_id").collect()
