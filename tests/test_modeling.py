@@ -148,6 +148,11 @@ def test_kmeans_needs_few_rounds_of_its_own(spark, root, monkeypatch):
     assert "lambda" not in assigned._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_cluster_centres_average_whole_vectors(spark, root):
+    plan = MD.embedding_cluster_centres(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # one row per dimension only after the rows are summed up
+
+
 def test_pca_matches_numpy(spark, root):
     data = spark.read.parquet(root + "/embeddings.parquet").selectExpr(
         "vec_id", "cast(embedding as array<double>) as vec").orderBy("vec_id").collect()
