@@ -60,6 +60,12 @@ def test_pair_stream_emits_each_pair_once_across_restarts(spark, root, tmp_path)
         ["login_id", "facility_code"]).aggregate([]).num_rows
 
 
+def test_small_files_share_a_batch(spark, root, tmp_path):
+    src = _split_files(root, "scan_ledger", None, str(tmp_path / "in"), parts=4)
+    J.stream_pairs(spark, src, str(tmp_path / "store"))
+    assert [n for n in os.listdir(tmp_path / "store" / "checkpoint" / "commits") if n.isdigit()] == ["0"]
+
+
 def test_snapshot_stream_over_files_equals_batch(spark, root, tmp_path):
     src = _split_files(root, "captured_payloads", "captured_at", str(tmp_path / "in"), parts=4)
     got = J.stream_snapshots(spark, src, str(tmp_path / "store"))
