@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallyspark.operators import kernel_svm, neighbors
+from tallyspark.operators import kernel_svm, neighbors, tree_growth
 from tallyspark.plans import modeling as MD
 from tests.compare import assert_matches_sql
 
@@ -177,6 +177,37 @@ def test_tree_models_beat_chance(spark, root):
         assert mine and sum(r.actual == r.predicted for r in mine) / len(mine) > 0.1
 
 
+def test_grown_branch_splits_until_its_rows_are_pure():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 256, (600, 8)).astype(np.uint8)
+    y = rng.integers(0, 4, 600)
+    for tried in (3, 8):
+        assert (tree_growth.grow_branch(x, y, np.ones(600), x, tried, 60, rng) == y).all()
+    # The first split is the one of least Gini impurity over all dimensions and bins.
+    total = np.bincount(y, minlength=4)[None, :].astype(float)
+    feature, cut = tree_growth._best_splits(x, y, np.ones(600), np.zeros(600, dtype=int), total, np.arange(8)[None, :])
+    purity = lambda d, c: sum((np.bincount(y[s]) ** 2).sum() / s.sum() for s in (x[:, d] <= c, x[:, d] > c) if s.any())
+    assert purity(feature[0], cut[0]) == pytest.approx(max(purity(d, c) for d in range(8) for c in range(256)))
+
+
+def test_tree_models_learn_without_whole_trees_on_the_driver(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(1500, 9)).astype("float32")
+    labels = (vecs[:, 0] > 0) * 2 + (vecs[:, 1] > 0.3)
+    rows = [(i, [float(x) for x in v], int(l)) for i, (v, l) in enumerate(zip(vecs, labels))]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    monkeypatch.setattr(tree_growth, "BRANCH", 400)
+    fitted = []
+    fit = MD.RandomForestClassifier.fit
+    monkeypatch.setattr(MD.RandomForestClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[-1])
+    got = MD.embedding_tree_models(spark, str(tmp_path), trees=20).collect()
+    assert fitted[0].totalNumNodes <= 20 * 7  # two levels of splits
+    for model, least in (("tree", 0.95), ("forest", 0.85)):
+        mine = [r for r in got if r.model == model]
+        assert len({r.vec_id for r in mine}) == len(mine) > 400
+        assert np.mean([r.actual == r.predicted for r in mine]) > least
+
+
 @pytest.mark.parametrize("query", [MD.embedding_softmax, MD.embedding_mlp, MD.embedding_svm],
                          ids=["softmax", "mlp", "svm"])
 def test_classifiers_predict_known_labels(spark, root, query):
