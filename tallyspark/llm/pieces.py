@@ -99,6 +99,11 @@ class PieceTransducer:
         self.raw = [bytes([int(t[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else
                     (" ⁇ " if k == UNKNOWN else t).encode("utf-8") for t, k in zip(self.texts, self.kinds)]
         self.longest = max(map(len, self.arcs), default=1)
+        self.scores = {t: s for t, (_, s) in self.arcs.items()}
+        #: Length of the longest piece that begins with these three characters.
+        self.reach: dict[str, int] = {}
+        for text in self.arcs:
+            self.reach[text[:3]] = max(self.reach.get(text[:3], 0), len(text))
         self.neighbours = {t[k:k + 2] for t in self.arcs for k in range(len(t) - 1)}
         self.worst = min((s for _, s in self.arcs.values()), default=0.0) - 10
         self.crossing = any(MARK in t.lstrip(MARK) for t in self.arcs)
@@ -112,20 +117,32 @@ class PieceTransducer:
             text = " ".join(filter(None, text.split(" ")))
         return (MARK if self.prefix and text else "") + text.replace(" ", MARK)
 
+    def _merges_to(self, left: str, right: str) -> bool:
+        parts, scores, none, border = list(left + right), self.scores, float("-inf"), len(left)
+        ranks = [scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranks:
+            best = max(ranks)
+            if best == none:
+                break
+            i = ranks.index(best)
+            if i == border - 1:
+                return False  # a piece across the two
+            border -= i < border
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = scores.get(parts[i - 1] + parts[i], none)
+            if i < len(ranks):
+                ranks[i] = scores.get(parts[i] + parts[i + 1], none)
+        return parts == ([left, right] if left else [right])
+
     def _stands(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from single characters ends in just these two pieces (or one, if ``left`` is empty)."""
         key = (left, right)
         if key not in self.pairs:
             if len(self.pairs) > 1_000_000:
                 self.pairs.clear()
-            parts = list(left + right)
-            while True:
-                ranked = [(self.arcs[a + b][1], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.arcs]
-                if not ranked:
-                    break
-                i = -max(ranked)[1]
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            self.pairs[key] = parts == ([left, right] if left else [right])
+            self.pairs[key] = self._merges_to(left, right)
         return self.pairs[key]
 
     def _merged_path(self, text: str) -> list[str]:
@@ -135,10 +152,10 @@ class PieceTransducer:
         Longer pieces are tried first; states from which no path leads on are not entered again.
         """
         path, dead = [], set()
-        arcs, pairs, stands, end = self.arcs, self.pairs, self._stands, len(text)
+        arcs, pairs, stands, reach, end = self.arcs, self.pairs, self._stands, self.reach, len(text)
         at, before, size = 0, "", end
         while at < end:
-            size = min(size, self.longest, end - at)
+            size = min(size, reach.get(text[at:at + 3], 2), end - at)
             while size:
                 piece = text[at:at + size]
                 if piece in arcs and (not dead or (at + size, piece) not in dead):
