@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -100,6 +101,26 @@ def test_context_limits_equal_brute_force(documents, empty, rows):
     assert lengths.length_histogram(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_merging_step_by_step_equals_ranking_all_pairs_anew():
+    fst = object.__new__(pieces.PieceTransducer)
+    fst.scores = {"ab": -1.0, "bc": -2.0, "abc": -3.0, "ca": -1.0, "aa": -4.0, "abca": -5.0, "bb": -2.0}
+
+    def merged(text):
+        parts = list(text)
+        while True:
+            ranked = [(fst.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in fst.scores]
+            if not ranked:
+                return parts
+            i = -max(ranked)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+    texts = ["".join(t) for n in range(1, 5) for t in itertools.product("abc", repeat=n)]
+    for right in texts:
+        assert fst._merges_to("", right) == (merged(right) == [right])
+        for left in texts[:39]:
+            assert fst._merges_to(left, right) == (merged(left + right) == [left, right])
+
+
 def test_pieces_equal_the_library_and_decode_back(documents, rows):
     from sentencepiece import SentencePieceProcessor
 
