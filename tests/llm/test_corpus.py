@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language_model, lengths, near_copies, packing, pieces, quality, search, sharding, toxicity, urlfilter
+from tallyspark.llm import language_model, lengths, near_copies, packing, pieces, quality, scratch, search, sharding, toxicity, urlfilter
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.encoding import TextEncoder, tokenizer_file
 from tests.compare import assert_matches_sql
@@ -343,6 +343,33 @@ def test_search_equals_brute_force(documents, empty, rows, monkeypatch):
     assert search.search(queries, empty).count() == 0 == search.search(queries.limit(0), documents).count()
 
 
+def test_search_over_many_shards_is_exact_and_keeps_few_rows(spark, documents, rows, monkeypatch):
+    found = {}
+
+    def stored(df, name):
+        found.setdefault(name, []).append(scratch.stored(df, name))
+        return found[name][-1]
+
+    for name, value in {"SHARD": 4, "BLOCK": 2, "DENSE": 40, "QUERIES": 25, "stored": stored}.items():
+        monkeypatch.setattr(search, name, value)
+    texts = {i: Counter((t or "").encode().lower().split()) for i, t, _ in rows}
+    n, average = len(texts), sum(c.total() for c in texts.values()) / len(texts)
+    having = Counter(w for c in texts.values() for w in c)
+    want = []
+    for i, asked in texts.items():
+        scores = []
+        for j, c in texts.items():
+            norm = 1.2 * (0.25 + 0.75 * c.total() / average)
+            parts = [math.log(1 + (n - having[w] + 0.5) / (having[w] + 0.5)) * c[w] * 2.2 / (c[w] + norm) for w in asked if w in c]
+            if parts:
+                scores.append((-round(math.fsum(parts), 4), j))
+        want += [(i, rank, j, -s) for rank, (s, j) in enumerate(sorted(scores)[:3], 1)]
+    got = search.search(documents.select(F.col("doc_id").alias("query_id"), "text"), documents, k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id, r.score) for r in got) == sorted(want)
+    assert found["index"][0].count() >= len(rows) / 4 and len(found["found"]) > 1
+    assert sum(f.count() for f in found["found"]) <= 3 * len(rows) * documents.rdd.getNumPartitions()
+
+
 def test_filters_keep_columns_named_like_their_own(spark, rows):
     # Made-up insults mark the toxic documents; the extra columns clash with names that the filters use.
     texts = [prose(i, 60) + (". you nitwit" if i % 4 == 0 else "") for i in range(40)] + [prose(7, 60), None]
