@@ -228,8 +228,9 @@ def search(queries: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
     asked = queries.select(F.col("query_id").alias("doc_id"), "text")
     asked = index_documents(asked.repartition(asked.count() // QUERIES + 1))
     asked = stored(asked.withColumn("block", F.monotonically_increasing_id()), "queries")
-    frequency = _term_sizes(shards).join(_term_sizes(asked).select("term").distinct(), "term", "left_semi")
-    frequency = stored(frequency.groupBy("term").agg(F.sum("n").alias("n")), "frequency")
+    # Summed up first, so that the join has one row for each word of the queries, not one for each shard that has it.
+    frequency = _term_sizes(shards).groupBy("term").agg(F.sum("n").alias("n"))
+    frequency = stored(frequency.join(_term_sizes(asked).select("term").distinct(), "term"), "frequency")
     results = None
     for block in [r[0] for r in asked.select("block").collect()]:
         own = asked.filter(F.col("block") == block)

@@ -370,6 +370,37 @@ def test_search_over_many_shards_is_exact_and_keeps_few_rows(spark, documents, r
     assert sum(f.count() for f in found["found"]) <= 3 * len(rows) * documents.rdd.getNumPartitions()
 
 
+def _join_rows(df) -> list[int]:
+    """The numbers of rows that the joins of ``df`` make, measured while it runs without adaptive execution."""
+    df.collect()
+    nodes, made = [df._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if "Join" in node.nodeName():
+            made.append(node.metrics().apply("numOutputRows").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return made
+
+
+def test_search_joins_every_word_once_however_many_shards_have_it(spark, documents, rows, monkeypatch):
+    made = []
+
+    def stored(df, name):
+        if name == "frequency":
+            made.append(_join_rows(df))
+        return scratch.stored(df, name)
+
+    monkeypatch.setattr(search, "SHARD", 4)
+    monkeypatch.setattr(search, "stored", stored)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        search.search(documents.select(F.col("doc_id").alias("query_id"), "text"), documents)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert made == [[len({w for _, t, _ in rows for w in (t or "").encode().lower().split()})]]
+
+
 def test_filters_keep_columns_named_like_their_own(spark, rows):
     # Made-up insults mark the toxic documents; the extra columns clash with names that the filters use.
     texts = [prose(i, 60) + (". you nitwit" if i % 4 == 0 else "") for i in range(40)] + [prose(7, 60), None]
